@@ -1,0 +1,50 @@
+-- Cleansed observation rows, each delivery a batch of its own.
+WITH s1 AS (
+    SELECT *,
+           CASE WHEN isnan(ScreenTemperature) OR ScreenTemperature = -99 THEN NULL
+                ELSE ScreenTemperature END AS reading,
+           left(SiteName, greatest(length(SiteName) - length(CAST(ForecastSiteCode AS VARCHAR)) - 3, 0)) AS clean_name
+    FROM observations
+),
+counts AS (
+    SELECT delivery_id, Region, Country, count(*) AS n
+    FROM s1 WHERE Region IS NOT NULL AND Country IS NOT NULL
+    GROUP BY delivery_id, Region, Country
+),
+modes AS (
+    SELECT delivery_id, Region, Country AS mode_country
+    FROM (SELECT *, row_number() OVER (PARTITION BY delivery_id, Region ORDER BY n DESC, Country) AS rn FROM counts)
+    WHERE rn = 1
+),
+s3 AS (
+    SELECT s1.*, coalesce(s1.Country, m.mode_country) AS country_filled
+    FROM s1 LEFT JOIN modes m ON s1.delivery_id = m.delivery_id AND s1.Region = m.Region
+),
+s4 AS (
+    SELECT *, coalesce(reading, (lag(reading) OVER w + lead(reading) OVER w) / 2) AS filled
+    FROM s3
+    WINDOW w AS (PARTITION BY delivery_id, ForecastSiteCode ORDER BY ObservationDate, ObservationTime, line_no)
+),
+s5 AS (
+    SELECT *, CASE WHEN ObservationTime BETWEEN 8 AND 16 THEN 'D' ELSE 'N' END AS day_night FROM s4
+),
+s6 AS (
+    SELECT *,
+           count(filled) OVER g AS count_temp,
+           sum(CAST(filled AS DECIMAL(18, 3))) OVER g AS total,
+           count(*) OVER g AS n_rows
+    FROM s5
+    WINDOW g AS (PARTITION BY delivery_id, ForecastSiteCode, ObservationDate, day_night)
+)
+SELECT delivery_id, line_no, ForecastSiteCode,
+       printf('%02d:00', ObservationTime) AS ObservationTime,
+       CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
+       WindDirection, WindSpeed, WindGust, Visibility,
+       filled AS ScreenTemperature,
+       Pressure, SignificantWeatherCode,
+       clean_name AS SiteName, Latitude, Longitude, Region,
+       country_filled AS Country,
+       day_night,
+       CASE WHEN count_temp > 0 THEN CAST(total AS DOUBLE) / n_rows END AS avg_temp,
+       count_temp
+FROM s6
