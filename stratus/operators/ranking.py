@@ -26,12 +26,15 @@ def rows_at_extreme(
     agg = F.max(value) if largest else F.min(value)
     if group:
         extremes = df.groupBy(*group).agg(agg.alias("__extreme"))
+        extremes = extremes.select(
+            *[F.col(g).alias(f"__g{i}") for i, g in enumerate(group)], "__extreme"
+        )
         extremes = sized_lookup(extremes)
-        cond = [df[g].eqNullSafe(extremes[g]) for g in group] + [
-            df[value] == extremes["__extreme"]
+        cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group)] + [
+            F.col(value) == F.col("__extreme")
         ]
     else:
         # One row by construction, so broadcasting it is always safe.
         extremes = F.broadcast(df.agg(agg.alias("__extreme")))
-        cond = [df[value] == extremes["__extreme"]]
+        cond = [F.col(value) == F.col("__extreme")]
     return df.join(extremes, cond, "left_semi")

@@ -1,21 +1,6 @@
 """Jobs composed from the operators: cleansing, star-schema loading and reports.
 
-Some jobs have a reference statement of their result in DuckDB's SQL dialect, stored
-beside this module as ``<job name>.sql`` and read with ``reference_sql``; the tests run
-it over the same tables and compare.
+Where a job's result can be stated in SQL, its module holds that statement in DuckDB's
+dialect as a top-level ``*_SQL`` constant; the tests run it over the same tables and
+compare it with the Spark job.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def reference_sql(name: str) -> str:
-    """The reference SQL statement of a job, by job name."""
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -98,3 +98,86 @@ def cleanse_observations(spark, root: str) -> DataFrame:
     from stratus.sources.tables import observations
 
     return cleanse(observations(spark, root), batch=["delivery_id"], order=["line_no"])
+
+
+# --- Reference statements (DuckDB dialect) -------------------------------------------
+
+CURRENT_TYPED_ROWS_SQL = """
+SELECT o.delivery_id, o.line_no, d.dt, d.file_name,
+       o.ForecastSiteCode, o.ObservationTime, o.ObservationDate, o.WindDirection, o.WindSpeed,
+       o.WindGust, o.Visibility, o.ScreenTemperature, o.Pressure, o.SignificantWeatherCode,
+       o.SiteName, o.Latitude, o.Longitude, o.Region, o.Country
+FROM observations o
+JOIN (
+    SELECT delivery_id, dt, file_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_name
+                                     ORDER BY delivered_at DESC, delivery_id DESC) AS rn
+        FROM deliveries WHERE feed = 'typed')
+    WHERE rn = 1
+) d ON o.delivery_id = d.delivery_id
+"""
+
+
+def cleanse_sql(source: str, batch: str, order: str) -> str:
+    """Reference statement of steps 1-6 over ``source`` (a relation or subquery), with
+    ``batch`` the batch column and ``order`` the tie-break within an hour. Adds
+    ``reading`` (after step 1), ``filled``, ``clean_name``, ``country_filled``,
+    ``mode_country``, ``day_night``, ``avg_temp``, ``count_temp`` and ``n_rows``."""
+    return f"""
+WITH s1 AS (
+    SELECT *,
+           CASE WHEN isnan(ScreenTemperature) OR ScreenTemperature = -99 THEN NULL
+                ELSE ScreenTemperature END AS reading,
+           left(SiteName, greatest(length(SiteName)
+                - length(CAST(ForecastSiteCode AS VARCHAR)) - 3, 0)) AS clean_name
+    FROM {source}
+),
+counts AS (
+    SELECT {batch} AS b, Region AS r, Country AS c, count(*) AS n
+    FROM s1 WHERE Region IS NOT NULL AND Country IS NOT NULL
+    GROUP BY {batch}, Region, Country
+),
+modes AS (
+    SELECT b, r, c AS mode_country
+    FROM (SELECT *, row_number() OVER (PARTITION BY b, r ORDER BY n DESC, c) AS rn FROM counts)
+    WHERE rn = 1
+),
+s3 AS (
+    SELECT s1.*, m.mode_country, coalesce(s1.Country, m.mode_country) AS country_filled
+    FROM s1 LEFT JOIN modes m ON s1.{batch} = m.b AND s1.Region = m.r
+),
+s4 AS (
+    SELECT *, coalesce(reading, (lag(reading) OVER w + lead(reading) OVER w) / 2) AS filled
+    FROM s3
+    WINDOW w AS (PARTITION BY {batch}, ForecastSiteCode
+                 ORDER BY ObservationDate, ObservationTime, {order})
+),
+s5 AS (
+    SELECT *, CASE WHEN ObservationTime BETWEEN 8 AND 16 THEN 'D' ELSE 'N' END AS day_night
+    FROM s4
+),
+s6 AS (
+    SELECT *,
+           count(filled) OVER g AS count_temp,
+           sum(CAST(filled AS DECIMAL(18, 3))) OVER g AS total,
+           count(*) OVER g AS n_rows
+    FROM s5
+    WINDOW g AS (PARTITION BY {batch}, ForecastSiteCode, ObservationDate, day_night)
+)
+SELECT *, CASE WHEN count_temp > 0 THEN CAST(total AS DOUBLE) / n_rows END AS avg_temp
+FROM s6
+"""
+
+
+CLEANSE_OBSERVATIONS_SQL = f"""
+SELECT delivery_id, line_no, ForecastSiteCode,
+       printf('%02d:00', ObservationTime) AS ObservationTime,
+       CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
+       WindDirection, WindSpeed, WindGust, Visibility,
+       filled AS ScreenTemperature,
+       Pressure, SignificantWeatherCode,
+       clean_name AS SiteName, Latitude, Longitude, Region,
+       country_filled AS Country,
+       day_night, avg_temp, count_temp
+FROM ({cleanse_sql("observations", "delivery_id", "line_no")})
+"""

@@ -225,3 +225,106 @@ __all__ = [
     "site_dimension_rows",
     "site_key",
 ]
+
+
+# --- Reference statements (DuckDB dialect) -------------------------------------------
+
+from stratus.plans.cleansing import CURRENT_TYPED_ROWS_SQL, cleanse_sql  # noqa: E402
+
+
+def _key_sql(text: str) -> str:
+    return f"CAST(CAST('0x' || md5({text}) AS UHUGEINT) AS VARCHAR)"
+
+
+HOURLY_WEATHER_FACT_SQL = f"""
+SELECT delivery_id, line_no,
+       CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
+       printf('%02d:00', ObservationTime) AS ObservationTime,
+       WindDirection, WindSpeed, WindGust, Visibility, filled AS ScreenTemperature,
+       Pressure, SignificantWeatherCode,
+       {_key_sql("Region || country_filled")} AS fk_location_id,
+       {_key_sql("CAST(ForecastSiteCode AS VARCHAR)")} AS fk_site_id
+FROM ({cleanse_sql("observations", "delivery_id", "line_no")})
+"""
+
+
+def aggregate_sql(cleansed: str, batch: str, order_desc: str) -> str:
+    """Reference statement of the daily daytime aggregate over cleansed rows."""
+    return f"""
+WITH day AS (
+    SELECT *, Region || country_filled AS loc FROM ({cleansed})
+    WHERE day_night = 'D' AND avg_temp IS NOT NULL
+      AND Region IS NOT NULL AND country_filled IS NOT NULL
+),
+per_hour AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY {batch}, ForecastSiteCode, ObservationDate,
+                                     loc, ObservationTime ORDER BY {order_desc}) AS rn
+        FROM day)
+    WHERE rn = 1
+)
+SELECT {batch},
+       {_key_sql("loc")} AS fk_location_id,
+       {_key_sql("CAST(ForecastSiteCode AS VARCHAR)")} AS fk_site_id,
+       CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
+       max(avg_temp) AS avg_temp,
+       map_from_entries(list({{'k': printf('%02d:00', ObservationTime), 'v': filled}}
+                             ORDER BY ObservationTime)) AS Temperature
+FROM per_hour
+GROUP BY {batch}, loc, ForecastSiteCode, ObservationDate
+"""
+
+
+DAILY_DAYTIME_AGGREGATE_SQL = aggregate_sql(
+    cleanse_sql("observations", "delivery_id", "line_no"), "delivery_id", "line_no DESC"
+)
+
+FINAL_AGGREGATE_SQL = aggregate_sql(
+    cleanse_sql(f"({CURRENT_TYPED_ROWS_SQL})", "dt", "delivery_id, line_no"),
+    "dt",
+    "delivery_id DESC, line_no DESC",
+)
+
+TYPED_RAW_ROWS_SQL = """
+SELECT o.* FROM observations o
+WHERE o.delivery_id IN (SELECT delivery_id FROM deliveries WHERE feed = 'typed')
+"""
+
+GEO_DIMENSION_SQL = f"""
+SELECT DISTINCT Region, Country, {_key_sql("Region || Country")} AS location_id
+FROM ({TYPED_RAW_ROWS_SQL}) WHERE Region IS NOT NULL AND Country IS NOT NULL
+"""
+
+SITE_DIMENSION_SQL = f"""
+SELECT DISTINCT ForecastSiteCode,
+       left(SiteName, greatest(length(SiteName)
+            - length(CAST(ForecastSiteCode AS VARCHAR)) - 3, 0)) AS SiteName,
+       Latitude, Longitude,
+       {_key_sql("CAST(ForecastSiteCode AS VARCHAR)")} AS site_id
+FROM ({TYPED_RAW_ROWS_SQL})
+"""
+
+
+def report_sql(group: str | None = None) -> str:
+    """Reference statement of the hottest-day report, optionally per ``group``
+    (an expression over the aggregate's columns, output as ``grp``)."""
+    g = group or "1"
+    return f"""
+WITH agg AS (SELECT *, {g} AS grp FROM ({FINAL_AGGREGATE_SQL})),
+top AS (
+    SELECT * FROM agg
+    WHERE avg_temp = (SELECT max(avg_temp) FROM agg a2 WHERE a2.grp = agg.grp)
+),
+geo AS ({GEO_DIMENSION_SQL}),
+site AS ({SITE_DIMENSION_SQL})
+SELECT {"top.grp AS month, " if group else ""}top.ObservationDate, top.avg_temp, top.Temperature,
+       geo.Region, geo.Country, site.ForecastSiteCode, site.SiteName,
+       site.Latitude, site.Longitude
+FROM top
+LEFT JOIN geo ON geo.location_id = top.fk_location_id
+LEFT JOIN site ON site.site_id = top.fk_site_id
+"""
+
+
+HOTTEST_DAY_REPORT_SQL = report_sql()
+HOTTEST_DAY_PER_MONTH_SQL = report_sql("strftime(ObservationDate, '%Y-%m')")
