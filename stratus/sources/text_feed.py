@@ -43,22 +43,15 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^" + _BOM, "")
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one field's text: empty is null and ok; otherwise it must fit."""
-    empty = text == F.lit("")
+def _value(text: Column, dtype: T.DataType) -> Column:
+    """A field's typed value: null when empty or when it does not fit the type."""
     if isinstance(dtype, T.IntegerType):
-        fits = text.rlike(_INTEGER)
-        value = F.when(fits, text.try_cast("int"))
-        ok = empty | (fits & value.isNotNull())
+        value = F.when(text.rlike(_INTEGER), text.try_cast("int"))
     elif isinstance(dtype, T.DoubleType):
-        missing = text.isin(*_MISSING_DOUBLE_TOKENS)
-        fits = text.rlike(_DECIMAL)
-        value = F.when(fits, text.try_cast("double"))
-        ok = empty | missing | (fits & value.isNotNull())
+        value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     else:
-        value = text
-        ok = F.lit(True)
-    return F.when(~empty, value), ok
+        value = F.when(text != F.lit(""), text)
+    return value
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -66,64 +59,81 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Returns every line that is not skipped, with ``delivery_id``, ``line_no``, the stored
     ``line``, ``reason`` (null for a valid line) and the 15 typed observation columns
-    (null for an invalid line)."""
+    (meaningful for valid lines only; use ``valid_rows`` and ``rejected_lines``).
+
+    Each step is one projection over the previous one's columns, so every field is split,
+    unquoted and typed exactly once per line."""
     text = clean_line(F.col("line"))
     staged = lines.select("delivery_id", "line_no", "line", text.alias("__text")).where(
         (F.col("line_no") != 1)
         & (F.col("__text") != F.lit(""))
         & (F.col("__text") != F.lit(OBSERVATION_HEADER))
     )
-    staged = staged.withColumn("__shaped", F.col("__text").rlike(_WELL_FORMED_15))
+    shaped = F.col("__text").rlike(_WELL_FORMED_15)
     raw_fields = F.regexp_extract_all(
         F.concat(F.col("__text"), F.lit(",")), F.lit(_FIELD_THEN_COMMA), 1
     )
-    staged = staged.withColumn("__raw", F.when(F.col("__shaped"), raw_fields))
-    fields = []
-    for i, (name, _) in enumerate(OBSERVATION_FIELDS):
-        fields.append(F.element_at(F.col("__raw"), i + 1).alias(f"__f{i}"))
-    staged = staged.select("*", *fields)
-    unq = []
-    for i in range(len(OBSERVATION_FIELDS)):
-        f = F.col(f"__f{i}")
+
+    # Lines without a double quote (nearly all) are split on commas directly; only
+    # quoted lines go through the field pattern.
+    fields = F.when(
+        F.col("__text").contains('"'), raw_fields
+    ).otherwise(F.split(F.col("__text"), ",", -1))
+    split = staged.select(
+        "delivery_id", "line_no", "line", shaped.alias("__shaped"), fields.alias("__raw")
+    )
+
+    def unquote(f: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.char_length(f) - F.lit(2))
-        unq.append(
-            F.when(f.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(f).alias(
-                f"__u{i}"
-            )
-        )
-    staged = staged.select("delivery_id", "line_no", "line", "__shaped", *unq)
-
-    values: list[Column] = []
-    oks: dict[str, Column] = {}
+        return F.when(f.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(f)
+
+    split = split.select(
+        "delivery_id",
+        "line_no",
+        "line",
+        "__shaped",
+        *[
+            F.when(F.col("__shaped"), unquote(F.get(F.col("__raw"), i))).alias(f"__u{i}")
+            for i in range(len(OBSERVATION_FIELDS))
+        ],
+    )
+
+    # Typed values, then per-field checks over those values: each projection refers to
+    # the previous one's columns, which keeps the generated code small.
+    value_cols = [_value(F.col(f"__u{i}"), dtype).alias(name) for i, (name, dtype) in enumerate(OBSERVATION_FIELDS)]
+    typed = split.select("*", *value_cols)
+    ok_cols = []
     for i, (name, dtype) in enumerate(OBSERVATION_FIELDS):
-        u = F.col(f"__u{i}")
-        value, ok = _typed(u, dtype)
+        u, v = F.col(f"__u{i}"), F.col(name)
+        empty = u == F.lit("")
         if name == "ForecastSiteCode":
-            ok = ok & (u != F.lit(""))
-        if name == "ObservationTime":
-            ok = ok & (u != F.lit("")) & value.between(0, 23)
-        if name == "ObservationDate":
-            real_date = F.try_to_date(F.substring(u, 1, 10), F.lit("yyyy-MM-dd"))
+            ok = v.isNotNull()
+        elif name == "ObservationTime":
+            ok = v.between(0, 23)
+        elif name == "ObservationDate":
+            real_date = F.try_to_date(F.substring(u, 1, 10), "yyyy-MM-dd")
             ok = u.rlike(_DATE_TEXT) & real_date.isNotNull()
-        values.append(value.alias(name))
-        oks[name] = ok
+        elif isinstance(dtype, T.DoubleType):
+            ok = empty | u.isin(*_MISSING_DOUBLE_TOKENS) | v.isNotNull()
+        elif isinstance(dtype, T.IntegerType):
+            ok = empty | v.isNotNull()
+        else:
+            ok = F.lit(True)
+        ok_cols.append(F.coalesce(ok, F.lit(False)).alias(f"__ok{i}"))
+    checked = typed.select("delivery_id", "line_no", "line", "__shaped", *OBSERVATION_COLUMNS, *ok_cols)
+
+    hour_index = OBSERVATION_COLUMNS.index("ObservationTime")
     other_ok = F.lit(True)
-    for name, ok in oks.items():
-        if name != "ObservationTime":
-            other_ok = other_ok & ok
+    for i in range(len(OBSERVATION_FIELDS)):
+        if i != hour_index:
+            other_ok = other_ok & F.col(f"__ok{i}")
     reason = (
         F.when(~F.col("__shaped"), F.lit("field_count"))
-        .when(~oks["ObservationTime"], F.lit("bad_hour"))
+        .when(~F.col(f"__ok{hour_index}"), F.lit("bad_hour"))
         .when(~other_ok, F.lit("bad_value"))
     )
-    parsed = staged.select("delivery_id", "line_no", "line", reason.alias("reason"), *values)
-    valid = F.col("reason").isNull()
-    return parsed.select(
-        "delivery_id",
-        "line_no",
-        "line",
-        "reason",
-        *[F.when(valid, F.col(c)).alias(c) for c in OBSERVATION_COLUMNS],
+    return checked.select(
+        "delivery_id", "line_no", "line", reason.alias("reason"), *OBSERVATION_COLUMNS
     )
 
 
