@@ -328,3 +328,10 @@ LEFT JOIN site ON site.site_id = top.fk_site_id
 
 HOTTEST_DAY_REPORT_SQL = report_sql()
 HOTTEST_DAY_PER_MONTH_SQL = report_sql("strftime(ObservationDate, '%Y-%m')")
+
+EXPORT_REPORT_CSV_SQL = f"""
+SELECT ObservationDate, avg_temp,
+       CAST(to_json(Temperature) AS VARCHAR) AS Temperature,
+       Region, Country, ForecastSiteCode, SiteName, Latitude, Longitude
+FROM ({HOTTEST_DAY_REPORT_SQL})
+"""
