@@ -85,16 +85,24 @@ def with_neighbours(
         acc = acc + level
         keys.append(list(acc))
 
-    # The rows are shuffled once, by innermost segment; the innermost summary and the
-    # row window both read that one exchange.
-    base = df.repartition(*keys[-1])
-
-    # Summaries, innermost first: first and last value of each segment.
-    inner_order = _order_struct(order)
-    tables: list[DataFrame] = [base] * len(levels)
-    tables[-1] = base.groupBy(*keys[-1]).agg(
-        F.min_by(F.col(value), inner_order).alias(_FIRST),
-        F.max_by(F.col(value), inner_order).alias(_LAST),
+    # The full rows are shuffled once, by innermost segment, for the row window. The
+    # innermost summary (first and last value of each segment) is read off the edge rows
+    # of that window: the window already partitions by segment, so the summary needs no
+    # shuffle of its own and is a plain hash aggregate.
+    w = Window.partitionBy(*keys[-1]).orderBy(*order)
+    rows = (
+        df.withColumn("__lag", F.lag(value).over(w))
+        .withColumn("__lead", F.lead(value).over(w))
+        .withColumn("__has_lag", F.lag(F.lit(True)).over(w).isNotNull())
+        .withColumn("__has_lead", F.lead(F.lit(True)).over(w).isNotNull())
+    )
+    edge_rows = rows.where(~F.col("__has_lag") | ~F.col("__has_lead"))
+    tables: list[DataFrame] = [df] * len(levels)
+    # Each segment has exactly one first and one last row, so max() picks its value
+    # (null when that value is null).
+    tables[-1] = edge_rows.groupBy(*keys[-1]).agg(
+        F.max(F.when(~F.col("__has_lag"), F.col(value))).alias(_FIRST),
+        F.max(F.when(~F.col("__has_lead"), F.col(value))).alias(_LAST),
     )
     for k in range(len(levels) - 2, -1, -1):
         child_order = _order_struct(levels[k + 1])
@@ -110,13 +118,6 @@ def with_neighbours(
         resolved = _resolve(tables[k], parent_keys, levels[k], resolved)
 
     assert resolved is not None
-    w = Window.partitionBy(*keys[-1]).orderBy(*order)
-    rows = (
-        base.withColumn("__lag", F.lag(value).over(w))
-        .withColumn("__lead", F.lead(value).over(w))
-        .withColumn("__has_lag", F.lag(F.lit(True)).over(w).isNotNull())
-        .withColumn("__has_lead", F.lead(F.lit(True)).over(w).isNotNull())
-    )
     edges = resolved.select(*keys[-1], F.col(_PREV).alias("__e_prev"), F.col(_NEXT).alias("__e_next"))
     rows = rows.join(edges, keys[-1], "left")
     return rows.select(

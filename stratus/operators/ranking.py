@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.operators.joins import sized_lookup
+from stratus.session import checkpoint_root
 
 
 def rows_at_extreme(
@@ -23,6 +24,10 @@ def rows_at_extreme(
     matched to it with a semi join; the extremes table is broadcast when its checked size
     allows. Unlike a rank window, this never gathers a hot group into one task."""
     group = list(group)
+    # The input is read twice (for the extremes and for the matching rows); materialise
+    # it once in the checkpoint folder rather than recomputing its whole lineage.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     agg = F.max(value) if largest else F.min(value)
     if group:
         extremes = df.groupBy(*group).agg(agg.alias("__extreme"))

@@ -27,7 +27,7 @@ from stratus.functions import (
     strip_code_suffix,
     surrogate_key,
 )
-from stratus.operators import rows_at_extreme
+from stratus.operators import rows_at_extreme, sized_lookup
 from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core, format_cleansed
 from stratus.schemas import FACT_COLUMNS, PASS_THROUGH_MEASURES, REPORT_COLUMNS
 
@@ -117,6 +117,10 @@ def report_rows(
     """Aggregate rows at the highest (or lowest) ``avg_temp`` of their group, ties kept,
     joined to every matching geo and site dimension row; keys are dropped."""
     top = rows_at_extreme(aggregate, "avg_temp", group=group, largest=largest)
+    # The dimensions are materialised (and broadcast when their checked size allows):
+    # joined directly, the planner would push a null check on the computed key down to
+    # the raw rows and hash every row instead of every distinct pair.
+    geo, site = sized_lookup(geo), sized_lookup(site)
     joined = top.join(geo, top["fk_location_id"] == geo["location_id"], "left").join(
         site, top["fk_site_id"] == site["site_id"], "left"
     )
@@ -186,6 +190,7 @@ def hottest_day_per_region(spark, root: str) -> DataFrame:
     """Per region (all its countries together), the hottest site-days of the period."""
     agg = final_aggregate(spark, root)
     geo, site = final_dimensions(spark, root)
+    geo, site = sized_lookup(geo), sized_lookup(site)
     with_region = agg.join(geo, agg["fk_location_id"] == geo["location_id"], "inner").select(
         *agg.columns, "Region", "Country"
     )
