@@ -2,11 +2,23 @@
 
 from stratus.operators.imputation import group_mode, impute_group_mode
 from stratus.operators.joins import sized_lookup
+from stratus.operators.lookup import (
+    DIMENSIONS,
+    DimensionSpec,
+    MissingKeyMappingError,
+    UnknownDimensionError,
+    attach_foreign_key,
+)
 from stratus.operators.means import exact_mean, exact_sum, with_zero_filled_mean
 from stratus.operators.neighbours import fill_isolated_gaps, with_neighbours
 from stratus.operators.ranking import rows_at_extreme
 
 __all__ = [
+    "DIMENSIONS",
+    "DimensionSpec",
+    "MissingKeyMappingError",
+    "UnknownDimensionError",
+    "attach_foreign_key",
     "exact_mean",
     "exact_sum",
     "fill_isolated_gaps",
