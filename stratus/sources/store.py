@@ -38,7 +38,7 @@ def append_unseen(
     """Append the distinct ``rows`` not yet stored at ``path``; create the table when
     absent. Rows are compared on every column, null equal to null. Stored rows are never
     changed or deleted, so running this twice adds nothing the second time. Returns the
-    rows that were added (as written)."""
+    (lazy) plan of the rows it added."""
     cols = [f.name for f in schema.fields]
     new = rows.select(*cols).distinct()
     if table_exists(spark, path):
@@ -46,10 +46,10 @@ def append_unseen(
         stored = stored.select(*[F.col(c).alias(f"__s_{c}") for c in cols])
         cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in cols]
         new = new.join(stored, cond, "left_anti")
-    # Materialise the unseen rows first: the table being appended to is also read.
-    added = new.checkpoint(eager=True)
-    added.write.mode("append").parquet(path)
-    return added
+    # The stored files are listed when the plan is built, before any file is added, so
+    # the table can be read and appended to by the same job.
+    new.write.mode("append").parquet(path)
+    return new
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
