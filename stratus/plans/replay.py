@@ -118,3 +118,31 @@ def replay_report_after_each_delivery(spark: SparkSession, root: str) -> DataFra
         "max_avg_temp",
         F.coalesce("top_rows", F.lit(0)).cast("bigint").alias("top_rows"),
     )
+
+
+# --- Reference statements (DuckDB dialect) -------------------------------------------
+
+REPLAY_DIMENSION_GROWTH_SQL = """
+WITH steps AS (
+    SELECT delivery_id, row_number() OVER (ORDER BY delivered_at, delivery_id) AS step
+    FROM deliveries WHERE feed = 'typed'
+),
+rows AS (SELECT o.*, s.step FROM observations o JOIN steps s ON o.delivery_id = s.delivery_id),
+geo AS (
+    SELECT min(step) AS step FROM rows WHERE Region IS NOT NULL AND Country IS NOT NULL
+    GROUP BY Region, Country
+),
+site AS (
+    SELECT min(step) AS step FROM rows
+    GROUP BY ForecastSiteCode,
+             left(SiteName, greatest(length(SiteName) - length(CAST(ForecastSiteCode AS VARCHAR)) - 3, 0)),
+             Latitude, Longitude
+),
+g AS (SELECT step, count(*) AS n FROM geo GROUP BY step),
+s2 AS (SELECT step, count(*) AS n FROM site GROUP BY step)
+SELECT steps.step, steps.delivery_id,
+       coalesce(g.n, 0) AS geo_added, coalesce(s2.n, 0) AS site_added,
+       sum(coalesce(g.n, 0)) OVER (ORDER BY steps.step) AS geo_total,
+       sum(coalesce(s2.n, 0)) OVER (ORDER BY steps.step) AS site_total
+FROM steps LEFT JOIN g ON g.step = steps.step LEFT JOIN s2 ON s2.step = steps.step
+"""

@@ -340,3 +340,30 @@ SELECT ObservationDate, avg_temp,
        Region, Country, ForecastSiteCode, SiteName, Latitude, Longitude
 FROM ({HOTTEST_DAY_REPORT_SQL})
 """
+
+HOTTEST_DAY_PER_REGION_SQL = f"""
+WITH agg AS ({FINAL_AGGREGATE_SQL}),
+geo AS ({GEO_DIMENSION_SQL}),
+site AS ({SITE_DIMENSION_SQL}),
+r AS (SELECT agg.*, geo.Region, geo.Country FROM agg JOIN geo ON geo.location_id = agg.fk_location_id),
+top AS (SELECT * FROM r WHERE avg_temp = (SELECT max(avg_temp) FROM r r2 WHERE r2.Region = r.Region))
+SELECT top.Region, top.Country, top.ObservationDate, top.avg_temp, top.Temperature,
+       site.ForecastSiteCode, site.SiteName, site.Latitude, site.Longitude
+FROM top LEFT JOIN site ON site.site_id = top.fk_site_id
+"""
+
+STORED_FACT_SQL = f"""
+SELECT dt, delivery_id, line_no,
+       CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
+       printf('%02d:00', ObservationTime) AS ObservationTime,
+       WindDirection, WindSpeed, WindGust, Visibility, filled AS ScreenTemperature,
+       Pressure, SignificantWeatherCode,
+       {_key_sql("Region || country_filled")} AS fk_location_id,
+       {_key_sql("CAST(ForecastSiteCode AS VARCHAR)")} AS fk_site_id
+FROM ({cleanse_sql(f"({CURRENT_TYPED_ROWS_SQL})", "dt", "delivery_id, line_no")})
+"""
+
+FACT_ROWS_FOR_MARCH_SQL = f"""
+SELECT * FROM ({STORED_FACT_SQL})
+WHERE ObservationDate BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""

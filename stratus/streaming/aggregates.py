@@ -147,3 +147,39 @@ def stream_missing_hour_gaps(spark: SparkSession, root: str) -> DataFrame:
         present_hours(rows), lambda df, i: write_batch(df, f"{out}/hours", i), checkpoint
     )
     return missing_hour_gaps(read_batches(spark, f"{out}/hours", GAP_HOURS_SCHEMA))
+
+
+# --- Reference statements (DuckDB dialect) -------------------------------------------
+
+_READING = "CASE WHEN isnan(ScreenTemperature) OR ScreenTemperature = -99 THEN NULL ELSE ScreenTemperature END"
+
+LATEST_READING_PER_HOUR_SQL = f"""
+SELECT ForecastSiteCode, SiteName, ObservationDate, ObservationTime, reading, delivery_id, line_no
+FROM (
+    SELECT o.*, {_READING} AS reading,
+           row_number() OVER (PARTITION BY ForecastSiteCode, SiteName, ObservationDate, ObservationTime
+                              ORDER BY d.delivered_at DESC, o.delivery_id DESC, o.line_no DESC) AS rn
+    FROM observations o JOIN deliveries d ON o.delivery_id = d.delivery_id)
+WHERE rn = 1
+"""
+
+DAILY_SITE_STATS_SQL = f"""
+SELECT ForecastSiteCode, ObservationDate, count(*) AS rows, count(reading) AS readings,
+       CASE WHEN count(reading) > 0
+            THEN CAST(sum(CAST(reading AS DECIMAL(18, 3))) AS DOUBLE) / count(reading) END AS mean_temp,
+       max(reading) AS max_temp
+FROM (SELECT *, {_READING} AS reading FROM observations)
+GROUP BY ForecastSiteCode, ObservationDate
+"""
+
+MISSING_HOUR_GAPS_SQL = """
+WITH h AS (
+    SELECT DISTINCT ForecastSiteCode,
+           CAST(left(ObservationDate, 10) AS TIMESTAMP) + to_hours(ObservationTime) AS hour
+    FROM observations
+),
+n AS (SELECT *, lead(hour) OVER (PARTITION BY ForecastSiteCode ORDER BY hour) AS nxt FROM h)
+SELECT ForecastSiteCode, hour + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', hour, nxt) - 1 AS BIGINT) AS hours
+FROM n WHERE nxt IS NOT NULL AND date_diff('hour', hour, nxt) - 1 >= 3
+"""

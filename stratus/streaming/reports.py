@@ -62,3 +62,25 @@ def stream_late_rows_by_watermark(
         F.count(F.when(F.col("__t") < F.col("watermark"), 1)).alias("late_rows"),
     )
     return out.select("delivery_id", "delivered_at", "rows", "late_rows", "watermark")
+
+
+# --- Reference statements (DuckDB dialect) -------------------------------------------
+
+LATE_ROWS_BY_WATERMARK_SQL = """
+WITH r AS (
+    SELECT o.delivery_id, d.delivered_at,
+           CAST(left(o.ObservationDate, 10) AS TIMESTAMP) + to_hours(o.ObservationTime) AS t
+    FROM observations o JOIN deliveries d ON o.delivery_id = d.delivery_id
+),
+per AS (SELECT delivery_id, delivered_at, max(t) AS max_t FROM r GROUP BY ALL),
+marks AS (
+    SELECT delivery_id,
+           max(max_t) OVER (ORDER BY delivered_at, delivery_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 48 HOUR AS watermark
+    FROM per
+)
+SELECT r.delivery_id, any_value(r.delivered_at) AS delivered_at, count(*) AS rows,
+       count(*) FILTER (WHERE r.t < m.watermark) AS late_rows, any_value(m.watermark) AS watermark
+FROM r JOIN marks m ON r.delivery_id = m.delivery_id
+GROUP BY r.delivery_id
+"""

@@ -3,7 +3,9 @@
 import pytest
 
 from compare import assert_same
-from stratus.plans import audits, loading, reports, star
+from stratus.plans import audits, loading, replay, reports, star
+from stratus.streaming import aggregates as stream_aggregates
+from stratus.streaming import reports as stream_reports
 from stratus.plans.cleansing import CLEANSE_OBSERVATIONS_SQL, cleanse_observations
 
 CASES = [
@@ -38,6 +40,14 @@ CASES = [
     (reports.site_activity_periods, reports.SITE_ACTIVITY_PERIODS_SQL),
     (reports.diurnal_profile_per_region, reports.DIURNAL_PROFILE_PER_REGION_SQL),
     (reports.site_days_split_across_batches, reports.SITE_DAYS_SPLIT_ACROSS_BATCHES_SQL),
+    (star.hottest_day_per_region, star.HOTTEST_DAY_PER_REGION_SQL),
+    (loading.write_weather_fact_partitions, star.STORED_FACT_SQL),
+    (loading.fact_rows_for_date_range, star.FACT_ROWS_FOR_MARCH_SQL),
+    (replay.replay_dimension_growth, replay.REPLAY_DIMENSION_GROWTH_SQL),
+    (stream_aggregates.stream_latest_reading_per_hour, stream_aggregates.LATEST_READING_PER_HOUR_SQL),
+    (stream_aggregates.stream_daily_site_stats, stream_aggregates.DAILY_SITE_STATS_SQL),
+    (stream_aggregates.stream_missing_hour_gaps, stream_aggregates.MISSING_HOUR_GAPS_SQL),
+    (stream_reports.stream_late_rows_by_watermark, stream_reports.LATE_ROWS_BY_WATERMARK_SQL),
 ]
 
 
