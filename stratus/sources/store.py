@@ -33,12 +33,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def append_unseen(
-    spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append the distinct ``rows`` not yet stored at ``path``; create the table when
     absent. Rows are compared on every column, null equal to null. Stored rows are never
     changed or deleted, so running this twice adds nothing the second time. Returns the
-    (lazy) plan of the rows it added."""
+    (lazy) plan of the rows it added. ``sort_by`` orders the rows within each written
+    file."""
     cols = [f.name for f in schema.fields]
     new = rows.select(*cols).distinct()
     if table_exists(spark, path):
@@ -48,7 +53,8 @@ def append_unseen(
         new = new.join(stored, cond, "left_anti")
     # The stored files are listed when the plan is built, before any file is added, so
     # the table can be read and appended to by the same job.
-    new.write.mode("append").parquet(path)
+    out = new.sortWithinPartitions(*sort_by) if sort_by else new
+    out.write.mode("append").parquet(path)
     return new
 
 
