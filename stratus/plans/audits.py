@@ -12,7 +12,7 @@ from stratus.plans.star import aggregate_from_core
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADER
 from stratus.sources.deliveries import ARRIVAL_ORDER
 from stratus.sources.tables import deliveries, delivery_lines, observations
-from stratus.sources.text_feed import clean_line, parse_lines, rejected_lines, valid_rows
+from stratus.sources.text_feed import clean_line, parsed_lines, rejected_lines, valid_rows
 
 IDENTITY = [SITE, "SiteName", DATE, HOUR]
 
@@ -127,7 +127,7 @@ def validate_delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("delivery_id")
         .agg((F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"))
     )
-    rejected = rejected_lines(parse_lines(lines)).groupBy("delivery_id").agg(
+    rejected = rejected_lines(parsed_lines(lines)).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rejected_lines")
     )
     text = text_actual.join(text_repeats, "delivery_id", "full_outer").join(
@@ -170,7 +170,7 @@ def validate_delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
 def strict_hour_labels(spark: SparkSession, root: str, include_rejected: bool = False) -> DataFrame:
     """``HH:00`` labels of the parsed text lines. With ``include_rejected`` the lines
     quarantined for their hour are checked too, and the query fails on the first one."""
-    parsed = parse_lines(delivery_lines(spark, root))
+    parsed = parsed_lines(delivery_lines(spark, root))
     rows = valid_rows(parsed).select("delivery_id", "line_no", HOUR)
     if include_rejected:
         bad = parsed.where(F.col("reason") == "bad_hour").select(

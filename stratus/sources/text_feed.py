@@ -58,8 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse ``delivery_id, line_no, line`` rows.
 
     Returns every line that is not skipped, with ``delivery_id``, ``line_no``, the stored
-    ``line``, ``reason`` (null for a valid line) and the 15 typed observation columns
-    (meaningful for valid lines only; use ``valid_rows`` and ``rejected_lines``).
+    ``line``, ``reason`` (null for a valid line), ``valid`` and the 15 typed observation
+    columns (meaningful for valid lines only; use ``valid_rows`` and ``rejected_lines``).
 
     Each step is one projection over the previous one's columns, so every field is split,
     unquoted and typed exactly once per line."""
@@ -132,34 +132,49 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col(f"__ok{hour_index}"), F.lit("bad_hour"))
         .when(~other_ok, F.lit("bad_value"))
     )
+    valid = F.col("__shaped") & F.col(f"__ok{hour_index}") & other_ok
     return checked.select(
-        "delivery_id", "line_no", "line", reason.alias("reason"), *OBSERVATION_COLUMNS
+        "delivery_id",
+        "line_no",
+        "line",
+        reason.alias("reason"),
+        valid.alias("valid"),
+        *OBSERVATION_COLUMNS,
     )
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the valid lines: ``delivery_id, line_no`` and the 15 columns."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "delivery_id", "line_no", *OBSERVATION_COLUMNS
-    )
+    return parsed.where(F.col("valid")).select("delivery_id", "line_no", *OBSERVATION_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Invalid lines: ``delivery_id, line_no, line, reason``."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "delivery_id", "line_no", "line", "reason"
-    )
+    return parsed.where(~F.col("valid")).select("delivery_id", "line_no", "line", "reason")
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` materialised in the session's checkpoint folder.
+
+    Filtering the parsed result for valid or rejected lines directly would make the
+    optimizer rewrite the filter in terms of every field expression, inlining the line
+    split and all checks into one condition (too large for generated code, and evaluated
+    twice). Reading the filter off materialised lines parses each line once."""
+    from stratus.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    return parse_lines(lines).checkpoint(eager=True)
 
 
 def ingest_text_deliveries(spark, root: str) -> DataFrame:
     """Typed rows of every valid data line of the text deliveries."""
     from stratus.sources.tables import delivery_lines
 
-    return valid_rows(parse_lines(delivery_lines(spark, root)))
+    return valid_rows(parsed_lines(delivery_lines(spark, root)))
 
 
 def quarantine_rejected_lines(spark, root: str) -> DataFrame:
     """Every text line that cannot be loaded, with its reason code."""
     from stratus.sources.tables import delivery_lines
 
-    return rejected_lines(parse_lines(delivery_lines(spark, root)))
+    return rejected_lines(parsed_lines(delivery_lines(spark, root)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.schemas import DELIVERY_LINES_SCHEMA, OBSERVATION_COLUMNS, OBSERVATIONS_TABLE_SCHEMA
-from stratus.sources.text_feed import parse_lines, rejected_lines, valid_rows
+from stratus.sources.text_feed import parsed_lines, rejected_lines, valid_rows
 from stratus.streaming.common import new_run_folder, read_batches, run_available, table_stream, write_batch
 from stratus.plans.warehouse import QUARANTINE_SCHEMA
 
@@ -17,12 +17,9 @@ def ingest_text_stream(lines: DataFrame, out: str, checkpoint: str) -> None:
     its own output and no line is lost or repeated."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
-        try:
-            write_batch(valid_rows(parsed), f"{out}/rows", batch_id)
-            write_batch(rejected_lines(parsed), f"{out}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = parsed_lines(batch)
+        write_batch(valid_rows(parsed), f"{out}/rows", batch_id)
+        write_batch(rejected_lines(parsed), f"{out}/quarantine", batch_id)
 
     run_available(lines, handle, checkpoint)
 
