@@ -1,4 +1,4 @@
-"""Delivery audits and the reference-style merges that compare load strategies."""
+"""Delivery audits, and a month-based merge kept to compare load strategies with."""
 
 from __future__ import annotations
 
@@ -76,10 +76,10 @@ def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replace_month_by_date(spark: SparkSession, root: str) -> DataFrame:
-    """The reference-style merge of each typed delivery's own aggregate: stored rows of
-    the same file dated in the delivery's batch month are dropped, then all of the
+    """A month-based merge of each typed delivery's own aggregate: stored rows of the
+    same file dated in the delivery's batch month are dropped, then all of the
     delivery's rows are appended. Rows dated outside the month therefore pile up on
-    every re-delivery.
+    every re-delivery, which is why the loader replaces whole batches instead.
 
     The end state is computed in one pass: a row added by a delivery survives unless a
     later delivery of the same file has the row's month as its batch month."""
