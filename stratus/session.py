@@ -33,6 +33,9 @@ def local_session(
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.driver.memory"] = os.environ.get("STRATUS_DRIVER_MEMORY", "8g")
+    # Local tables are a few MB; with Spark's 4 MB per-file open cost a file splits into
+    # fewer read tasks than there are cores. A cluster session keeps the default.
+    conf["spark.sql.files.openCostInBytes"] = "256k"
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
