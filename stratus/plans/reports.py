@@ -274,6 +274,36 @@ def monthly_region_temperature_summary(spark: SparkSession, root: str) -> DataFr
     )
 
 
+def wind_gust_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and month of the reading's date, from current typed rows: rows, rows
+    reporting a gust, their share, the highest gust and the sites reporting one.
+
+    Rows are first reduced per (region, month, site), so the final grouping sees one
+    row per site and a hot region never lands whole in one task."""
+    rows = current_rows(spark, root).where(F.col("Region").isNotNull())
+    rows = rows.withColumn("month", date_month(DATE))
+    per_site = rows.groupBy("Region", "month", SITE).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("WindGust").alias("g"),
+        F.max("WindGust").alias("hi"),
+    )
+    out = per_site.groupBy("Region", "month").agg(
+        F.sum("n").alias("rows"),
+        F.sum("g").alias("gust_rows"),
+        F.max("hi").alias("max_gust"),
+        F.count(F.when(F.col("g") > 0, F.lit(1))).alias("gust_sites"),
+    )
+    return out.select(
+        "Region",
+        "month",
+        "rows",
+        "gust_rows",
+        (F.col("gust_rows") / F.col("rows")).alias("gust_share"),
+        "max_gust",
+        "gust_sites",
+    )
+
+
 def fact_rows_without_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and region, the fact rows left without a location key and why: a null
     region, or a region whose country is never known in the batch."""
@@ -576,6 +606,15 @@ FROM (SELECT *, {_READING} AS reading FROM {_CTR}) WHERE Region IS NOT NULL
 GROUP BY Region, left(ObservationDate, 7)
 """
 
+WIND_GUST_SUMMARY_SQL = f"""
+SELECT Region, left(ObservationDate, 7) AS month, count(*) AS rows,
+       count(WindGust) AS gust_rows, count(WindGust) / count(*) AS gust_share,
+       max(WindGust) AS max_gust,
+       count(DISTINCT CASE WHEN WindGust IS NOT NULL THEN ForecastSiteCode END) AS gust_sites
+FROM {_CTR} WHERE Region IS NOT NULL
+GROUP BY Region, left(ObservationDate, 7)
+"""
+
 FACT_ROWS_WITHOUT_KEYS_SQL = f"""
 SELECT dt, Region, count(*) AS rows,
        CASE WHEN Region IS NULL OR count(Country) = 0 THEN count(*) ELSE 0 END AS missing_rows,
