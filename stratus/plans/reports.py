@@ -304,6 +304,31 @@ def wind_gust_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def site_day_completeness_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and month of the reading's date, from current typed rows: the site-days
+    with any row, those with every hour 0-23 present, and their share, so stations whose
+    record degrades over time stand out.
+
+    Hours are reduced to distinct (site, date, hour) first; a day is then one row per
+    site, so no step gathers a whole station into one task."""
+    rows = current_rows(spark, root).where(F.col(SITE).isNotNull() & F.col(DATE).isNotNull())
+    hours = rows.where(F.col(HOUR).between(0, 23)).select(SITE, DATE, HOUR).distinct()
+    per_day = hours.groupBy(SITE, DATE).agg(F.count(F.lit(1)).alias("hours"))
+    days = rows.select(SITE, DATE).distinct().join(per_day, [SITE, DATE], "left")
+    days = days.withColumn("month", date_month(DATE))
+    out = days.groupBy(SITE, "month").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("hours") == 24, F.lit(1))).alias("complete_days"),
+    )
+    return out.select(
+        SITE,
+        "month",
+        "days",
+        "complete_days",
+        (F.col("complete_days") / F.col("days")).alias("complete_share"),
+    )
+
+
 def fact_rows_without_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and region, the fact rows left without a location key and why: a null
     region, or a region whose country is never known in the batch."""
@@ -615,6 +640,20 @@ FROM {_CTR} WHERE Region IS NOT NULL
 GROUP BY Region, left(ObservationDate, 7)
 """
 
+SITE_DAY_COMPLETENESS_TREND_SQL = f"""
+SELECT ForecastSiteCode, left(ObservationDate, 7) AS month, count(*) AS days,
+       count(*) FILTER (WHERE hours = 24) AS complete_days,
+       count(*) FILTER (WHERE hours = 24) / count(*) AS complete_share
+FROM (
+    SELECT ForecastSiteCode, ObservationDate,
+           count(DISTINCT CASE WHEN ObservationTime BETWEEN 0 AND 23 THEN ObservationTime END) AS hours
+    FROM {_CTR}
+    WHERE ForecastSiteCode IS NOT NULL AND ObservationDate IS NOT NULL
+    GROUP BY ForecastSiteCode, ObservationDate
+)
+GROUP BY ForecastSiteCode, left(ObservationDate, 7)
+"""
+
 FACT_ROWS_WITHOUT_KEYS_SQL = f"""
 SELECT dt, Region, count(*) AS rows,
        CASE WHEN Region IS NULL OR count(Country) = 0 THEN count(*) ELSE 0 END AS missing_rows,

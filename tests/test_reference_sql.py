@@ -33,6 +33,7 @@ CASES = [
     (reports.daily_site_temperature_range, reports.DAILY_SITE_TEMPERATURE_RANGE_SQL),
     (reports.monthly_region_temperature_summary, reports.MONTHLY_REGION_TEMPERATURE_SUMMARY_SQL),
     (reports.wind_gust_summary, reports.WIND_GUST_SUMMARY_SQL),
+    (reports.site_day_completeness_trend, reports.SITE_DAY_COMPLETENESS_TREND_SQL),
     (reports.fact_rows_without_keys, reports.FACT_ROWS_WITHOUT_KEYS_SQL),
     (reports.day_night_means_by_site, reports.DAY_NIGHT_MEANS_BY_SITE_SQL),
     (reports.day_night_contrast_per_site_day, reports.DAY_NIGHT_CONTRAST_PER_SITE_DAY_SQL),
