@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from stratus.functions import batch_month, clean_reading, strict_hour_label
 from stratus.operators import with_neighbours
-from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core
-from stratus.plans.star import aggregate_from_core
+from stratus.plans.cleansing import (
+    CURRENT_TYPED_ROWS_SQL,
+    DATE,
+    HOUR,
+    SITE,
+    TEMP,
+    cleanse_core,
+    cleanse_sql,
+)
+from stratus.plans.star import aggregate_from_core, aggregate_sql
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADER
 from stratus.sources.deliveries import ARRIVAL_ORDER
 from stratus.sources.tables import deliveries, delivery_lines, observations
@@ -221,8 +229,6 @@ def current_typed_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Reference statements (DuckDB dialect) -------------------------------------------
 
-from stratus.plans.cleansing import CURRENT_TYPED_ROWS_SQL, cleanse_sql  # noqa: E402
-from stratus.plans.star import aggregate_sql  # noqa: E402
 
 _READING = "CASE WHEN isnan(ScreenTemperature) OR ScreenTemperature = -99 THEN NULL ELSE ScreenTemperature END"
 

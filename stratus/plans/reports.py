@@ -23,8 +23,16 @@ from stratus.functions import (
     surrogate_key,
 )
 from stratus.operators import exact_mean, exact_sum, group_mode, rows_at_extreme
-from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core
-from stratus.plans.star import batch_rows_core
+from stratus.plans.cleansing import (
+    CURRENT_TYPED_ROWS_SQL,
+    DATE,
+    HOUR,
+    SITE,
+    TEMP,
+    cleanse_core,
+    cleanse_sql,
+)
+from stratus.plans.star import FINAL_AGGREGATE_SQL, batch_rows_core
 from stratus.schemas import OBSERVATION_COLUMNS
 from stratus.sources.deliveries import current_typed_rows as _current_typed_rows
 from stratus.sources.tables import deliveries, observations
@@ -513,8 +521,6 @@ def group_mode_table(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Reference statements (DuckDB dialect) -------------------------------------------
 
-from stratus.plans.cleansing import CURRENT_TYPED_ROWS_SQL, cleanse_sql  # noqa: E402
-from stratus.plans.star import FINAL_AGGREGATE_SQL  # noqa: E402
 
 _CTR = f"({CURRENT_TYPED_ROWS_SQL})"
 _READING = "CASE WHEN isnan(ScreenTemperature) OR ScreenTemperature = -99 THEN NULL ELSE ScreenTemperature END"

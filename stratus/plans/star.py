@@ -28,8 +28,18 @@ from stratus.functions import (
     surrogate_key,
 )
 from stratus.operators import rows_at_extreme, sized_lookup
-from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core, format_cleansed
+from stratus.plans.cleansing import (
+    CURRENT_TYPED_ROWS_SQL,
+    DATE,
+    HOUR,
+    SITE,
+    TEMP,
+    cleanse_core,
+    cleanse_sql,
+    format_cleansed,
+)
 from stratus.schemas import FACT_COLUMNS, PASS_THROUGH_MEASURES, REPORT_COLUMNS
+from stratus.session import checkpoint_root
 
 
 def location_key(region: Column | str = "Region", country: Column | str = "Country") -> Column:
@@ -54,6 +64,15 @@ def geo_dimension_rows(raw: DataFrame) -> DataFrame:
     return pairs.withColumn("location_id", location_key())
 
 
+def dimension_attributes(raw: DataFrame) -> DataFrame:
+    """Distinct sets of every dimension attribute of raw rows, materialised in the
+    checkpoint folder. Both dimensions are derived from it, so the raw rows are read
+    once for the two; it grows with sites and their versions, not with rows."""
+    checkpoint_root(raw.sparkSession)
+    cols = ["Region", "Country", SITE, "SiteName", "Latitude", "Longitude"]
+    return raw.select(*cols).distinct().checkpoint(eager=True)
+
+
 def site_dimension_rows(raw: DataFrame) -> DataFrame:
     """Distinct (code, cleaned name, latitude, longitude) sets of raw rows; nulls compare
     equal. The name is cleaned after the distinct, on far fewer rows."""
@@ -169,7 +188,8 @@ def final_dimensions(spark, root: str) -> tuple[DataFrame, DataFrame]:
 
     typed = deliveries(spark, root).where(F.col("feed") == "typed").select("delivery_id")
     raw = observations(spark, root).join(typed, "delivery_id", "left_semi")
-    return geo_dimension_rows(raw), site_dimension_rows(raw)
+    attrs = dimension_attributes(raw)
+    return geo_dimension_rows(attrs), site_dimension_rows(attrs)
 
 
 def hottest_day_report(spark, root: str) -> DataFrame:
@@ -234,7 +254,6 @@ __all__ = [
 
 # --- Reference statements (DuckDB dialect) -------------------------------------------
 
-from stratus.plans.cleansing import CURRENT_TYPED_ROWS_SQL, cleanse_sql  # noqa: E402
 
 
 def _key_sql(text: str) -> str:
