@@ -320,9 +320,9 @@ def site_day_completeness_trend(spark: SparkSession, root: str) -> DataFrame:
     Hours are reduced to distinct (site, date, hour) first; a day is then one row per
     site, so no step gathers a whole station into one task."""
     rows = current_rows(spark, root).where(F.col(SITE).isNotNull() & F.col(DATE).isNotNull())
-    hours = rows.where(F.col(HOUR).between(0, 23)).select(SITE, DATE, HOUR).distinct()
-    per_day = hours.groupBy(SITE, DATE).agg(F.count(F.lit(1)).alias("hours"))
-    days = rows.select(SITE, DATE).distinct().join(per_day, [SITE, DATE], "left")
+    hours = rows.select(SITE, DATE, HOUR).distinct()
+    in_day = F.when(F.col(HOUR).between(0, 23), F.lit(1))
+    days = hours.groupBy(SITE, DATE).agg(F.count(in_day).alias("hours"))
     days = days.withColumn("month", date_month(DATE))
     out = days.groupBy(SITE, "month").agg(
         F.count(F.lit(1)).alias("days"),
