@@ -17,6 +17,7 @@ from stratus.plans.cleansing import cleanse_core
 from stratus.functions import strip_code_suffix
 from stratus.plans.star import aggregate_from_core
 from stratus.schemas import OBSERVATION_COLUMNS
+from stratus.session import checkpoint_root
 from stratus.sources.tables import deliveries, observations
 
 
@@ -79,7 +80,10 @@ def replay_report_after_each_delivery(spark: SparkSession, root: str) -> DataFra
         "state", "dt", "delivery_id", "line_no", *OBSERVATION_COLUMNS
     )
     core = cleanse_core(rows, ["state"], ["delivery_id", "line_no"])
-    agg = aggregate_from_core(core, ["state"], ["delivery_id", "line_no"])
+    # The per-state aggregate feeds four branches below; materialise it once so the
+    # observations are cleansed once (it holds one row per state and site-day).
+    checkpoint_root(spark)
+    agg = aggregate_from_core(core, ["state"], ["delivery_id", "line_no"]).checkpoint(eager=True)
     per_state = agg.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"), F.max("avg_temp").alias("mx")
     )
