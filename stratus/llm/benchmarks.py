@@ -12,6 +12,8 @@ both be there.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,14 @@ from pyspark.sql import functions as F
 from stratus.llm.frames import map_rows, table
 
 K1, B = 1.2, 0.75
-THRESHOLD = 0.6  # of the score that an item gives itself
+THRESHOLD = 0.75  # of the score that an item gives itself
 SHINGLE = 5
 OVERLAP = 0.8
 ITEMS_IN_BLOCK = 16
 # Items indexed at a time; more are searched in turns.
 ITEMS_AT_A_TIME = 20_000
+# Texts (expected number) in which the items' words are counted to choose pivots.
+FREQUENCY_SAMPLE = 2_000
 NOT_LETTERS = re.compile(r"[\W_]+")
 SENTENCE_END = re.compile(r"(?<=[.?!:])\s+|\n+")
 
@@ -71,9 +75,11 @@ class ItemIndex:
     """An inverted index of ``(item_id, text)`` rows with scores bounded by block.
 
     Items of fewer than ``SHINGLE`` words are left out: they are no evidence of a leak.
+    ``frequency`` says how often words occur in the texts to be searched. It only guides
+    the choice of pivots: any choice is exact, and rare ones are seldom met.
     """
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], frequency: Mapping[str, int] = MappingProxyType({})):
         self.items, contents = [], []
         self.term_of: dict[str, int] = {}
         number = lambda words: [self.term_of.setdefault(w, len(self.term_of)) for w in words]
@@ -91,9 +97,8 @@ class ItemIndex:
         )
         rarity = np.log(1 + (count - document_frequency + 0.5) / (document_frequency + 0.5))
         postings: list[list[tuple[int, float]]] = [[] for _ in self.term_of]
-        # Any choice of pivots is exact; long words are seldom met, so they cost least.
         self.is_pivot = np.zeros(len(self.term_of) + 1, dtype=bool)  # the last: unknown words
-        lengths = np.array([len(w) for w in self.term_of])
+        rare = np.array([len(w) / 100 - frequency.get(w, 0) for w in self.term_of])
         for i, content in enumerate(contents):
             terms, tf = np.unique(content, return_counts=True)
             length = 1 - B + B * len(content) / mean
@@ -101,7 +106,7 @@ class ItemIndex:
             score /= score.sum()
             for term, part in zip(terms, score):
                 postings[term].append((i, part))
-            order = np.argsort(lengths[terms], kind="stable")
+            order = np.argsort(rare[terms], kind="stable")
             self.is_pivot[terms[order][np.cumsum(score[order]) >= THRESHOLD - 1e-9]] = True
         self.postings, self.blocks = [], []
         for found in postings:
@@ -143,6 +148,20 @@ class ItemIndex:
         return found
 
 
+def word_frequencies(docs: DataFrame, text_col: str, words: list[str]) -> dict[str, int]:
+    """How often the given words occur in a sample of the texts."""
+    share = min(1.0, FREQUENCY_SAMPLE / max(1, docs.count()))
+    picked = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000)
+    token = F.explode(F.split(F.lower(text_col), r"\s+"))
+    wanted = docs.sparkSession.createDataFrame([(w,) for w in words], "word string")
+    counted = (
+        docs.where(picked).select(token.alias("token"))
+        .select(F.regexp_replace("token", r"[^\p{L}\p{N}]+", "").alias("word"))
+        .groupBy("word").count().join(F.broadcast(wanted), "word")  # the items' own words
+    )
+    return dict(map(tuple, counted.collect()))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -169,7 +188,9 @@ def find_leaks(
     result = spark.createDataFrame([], schema)
     for turn in range(turns):
         own = items.where(F.pmod(F.xxhash64(item_id_col, item_text_col), F.lit(turns)) == turn)
-        index = ItemIndex([tuple(row) for row in own.collect()])
+        own = [tuple(row) for row in own.collect()]
+        words = sorted({word for _, text in own for word in plain_words(text or "")})
+        index = ItemIndex(own, word_frequencies(docs, text_col, words))
         if not index.items:
             continue
         shared = spark.sparkContext.broadcast(index)  # bounded by ITEMS_AT_A_TIME
