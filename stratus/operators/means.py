@@ -11,18 +11,24 @@ from pyspark.sql import types as T
 # Readings carry one decimal and interpolated ones two; sums are taken exactly at this
 # scale so that the result does not depend on the order rows are added in.
 DEFAULT_SUM_SCALE = 3
+# Infinite readings, and others of this size, are no readings: they count as missing.
+UNUSABLE_FROM = 1e30
+
+
+def usable(c: Column | str) -> Column:
+    """The value, or null if it is too large to be summed exactly."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(F.abs(c) < UNUSABLE_FROM, c)
 
 
 def exact_sum(c: Column | str, scale: int = DEFAULT_SUM_SCALE) -> Column:
     """Sum of a double column computed in fixed-point decimal, as a double."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(T.DecimalType(18, scale))).cast("double")
+    return F.sum(usable(c).cast(T.DecimalType(38, scale))).cast("double")
 
 
 def exact_mean(c: Column | str, scale: int = DEFAULT_SUM_SCALE) -> Column:
     """Mean of the non-null values with an exact sum; null when there are none."""
-    c = F.col(c) if isinstance(c, str) else c
-    n = F.count(c)
+    n = F.count(usable(c))
     return F.when(n > 0, exact_sum(c, scale) / n)
 
 
@@ -41,9 +47,9 @@ def with_zero_filled_mean(
 
     The window has no ordering, so both values are whole-group values."""
     w = Window.partitionBy(*group)
-    n_values = F.count(F.col(value)).over(w)
+    n_values = F.count(usable(value)).over(w)
     n_rows = F.count(F.lit(1)).over(w)
-    total = F.sum(F.col(value).cast(T.DecimalType(18, scale))).over(w).cast("double")
+    total = F.sum(usable(value).cast(T.DecimalType(38, scale))).over(w).cast("double")
     return df.withColumn(count_col, n_values).withColumn(
         mean_col, F.when(F.col(count_col) > 0, total / n_rows)
     )

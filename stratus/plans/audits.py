@@ -177,14 +177,16 @@ def validate_delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def strict_hour_labels(spark: SparkSession, root: str, include_rejected: bool = False) -> DataFrame:
     """``HH:00`` labels of the parsed text lines. With ``include_rejected`` the lines
-    quarantined for their hour are checked too, and the query fails on the first one."""
+    quarantined for their hour are checked too, and the job fails on the first one before
+    it returns anything."""
     parsed = parsed_lines(delivery_lines(spark, root))
     rows = valid_rows(parsed).select("delivery_id", "line_no", HOUR)
     if include_rejected:
-        bad = parsed.where(F.col("reason") == "bad_hour").select(
-            "delivery_id", "line_no", F.lit(None).cast("int").alias(HOUR)
-        )
-        rows = rows.unionByName(bad)
+        bad = parsed.where(F.col("reason") == "bad_hour").orderBy("delivery_id", "line_no").first()
+        if bad:
+            raise ValueError(
+                f"hour outside 0-23 or missing: delivery {bad['delivery_id']} line {bad['line_no']}"
+            )
     context = F.concat_ws(
         " ", F.lit("delivery"), F.col("delivery_id").cast("string"), F.lit("line"), F.col("line_no").cast("string")
     )

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import clean_reading, day_night, hour_label, observation_date, strip_code_suffix
+from stratus.functions import clean_reading, day_night, strict_hour_label, observation_date, strip_code_suffix
 from stratus.operators import fill_isolated_gaps, impute_group_mode, with_zero_filled_mean
 
 TEMP = "ScreenTemperature"
@@ -76,8 +76,9 @@ def cleanse_core(
 
 
 def format_cleansed(core: DataFrame) -> DataFrame:
-    """Step 7: the date as a ``date``, the hour as an ``HH:00`` label."""
-    return core.withColumn(DATE, observation_date(DATE)).withColumn(HOUR, hour_label(HOUR))
+    """Step 7: the date as a ``date``, the hour as an ``HH:00`` label; an hour outside 0-23
+    fails the job."""
+    return core.withColumn(DATE, observation_date(DATE)).withColumn(HOUR, strict_hour_label(HOUR))
 
 
 def cleanse(

@@ -121,8 +121,17 @@ REPORT_CSV_SCHEMA = T.StructType(
     ]
 )
 
-# Standard CSV quoting: a double quote inside a quoted field is written twice.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Standard CSV quoting: a double quote inside a quoted field is written twice. White space is
+# kept as it is, and a null differs from an empty text.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": r"\N",
+}
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:

@@ -45,7 +45,7 @@ def read_observation_csv(spark: SparkSession, paths: str | list[str]) -> DataFra
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", "NA")  # blank fields are null as well
         .option("nanValue", "NaN")
         .csv(paths)
     )

@@ -127,8 +127,9 @@ def missing_hour_gaps(hours: DataFrame, min_hours: int = 3) -> DataFrame:
     hours of a site. The window holds one site's distinct hours (at most 24 a day)."""
     w = Window.partitionBy("ForecastSiteCode").orderBy("hour")
     nxt = hours.withColumn("__next", F.lead("hour").over(w))
-    gap_hours = (F.unix_seconds(F.to_timestamp(F.col("__next"))) - F.unix_seconds(F.to_timestamp(F.col("hour")))) / 3600 - 1
-    gaps = nxt.where(F.col("__next").isNotNull()).withColumn("hours", gap_hours.cast("bigint"))
+    # Local times are subtracted as they are: the session's time zone has no say.
+    gap_hours = F.expr("cast(cast(__next - hour as interval hour) as bigint) - 1")
+    gaps = nxt.where(F.col("__next").isNotNull()).withColumn("hours", gap_hours)
     gaps = gaps.where(F.col("hours") >= min_hours)
     return gaps.select(
         "ForecastSiteCode",

@@ -19,12 +19,13 @@ def keep_report_current(
 ) -> None:
     """For each micro-batch of arrived manifest rows: reload the batches they touch,
     add unseen dimension rows, and rewrite the report. The warehouse ledger skips
-    deliveries already loaded, so a replayed micro-batch changes nothing."""
+    deliveries already loaded, so a replayed micro-batch adds nothing; the report is still
+    written, because the earlier attempt may have stopped before that."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(F.col("feed").isin(*wh.feeds))
-        if wh.load(arrived, observations_df):
-            store.write_report_csv(wh.report(), wh.path("report"))
+        wh.load(arrived, observations_df)
+        store.write_report_csv(wh.report(), wh.path("report"))
 
     run_available(manifest_stream, handle, checkpoint)
 
