@@ -85,10 +85,9 @@ def with_neighbours(
         acc = acc + level
         keys.append(list(acc))
 
-    # The full rows are shuffled once, by innermost segment, for the row window. The
-    # innermost summary (first and last value of each segment) is read off the edge rows
-    # of that window: the window already partitions by segment, so the summary needs no
-    # shuffle of its own and is a plain hash aggregate.
+    # The full rows are shuffled by innermost segment for the row window. The summary (first
+    # and last value of each segment) is read off the edge rows of the same window, in a
+    # second read and shuffle that is pruned to the keys and the value.
     w = Window.partitionBy(*keys[-1]).orderBy(*order)
     rows = (
         df.withColumn("__lag", F.lag(value).over(w))

@@ -14,8 +14,8 @@ batch columns, so batches never mix. The steps, in order:
    day/night;
 7. the date becomes a ``date`` and the hour an ``HH:00`` label.
 
-The rows are shuffled once, by batch, site and date: interpolation works per site-day
-(neighbours across midnight come from a small per-site-day summary), and the day/night
+The rows are shuffled by batch, site and date: interpolation works per site-day
+(neighbours across midnight come from a per-site-day summary, read and shuffled separately), and the day/night
 means reuse that partitioning, so a station with a large share of all rows never lands
 in a single task.
 """
