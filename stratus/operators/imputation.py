@@ -34,14 +34,16 @@ def impute_group_mode(
     group: Sequence[str],
     mode_col: str | None = None,
     max_broadcast_rows: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Fill a null ``value`` with its group's mode (see ``group_mode``). Rows whose group
-    key is null, or whose group has no non-null value, keep their null.
+    key is null, or whose group has no non-null value, keep their null. Modes are counted
+    over ``counted`` (``df`` by default): the same rows before costly steps, say.
 
     The mode table has one row per group; it is broadcast when its checked size allows,
     so the rows are not shuffled for the lookup. ``mode_col`` keeps the chosen mode."""
     group = list(group)
-    modes = group_mode(df, value, group, out="__mode")
+    modes = group_mode(df if counted is None else counted, value, group, out="__mode")
     modes = sized_lookup(modes) if max_broadcast_rows is None else sized_lookup(
         modes, max_broadcast_rows
     )

@@ -85,9 +85,9 @@ def with_neighbours(
         acc = acc + level
         keys.append(list(acc))
 
-    # The full rows are shuffled by innermost segment for the row window. The summary (first
-    # and last value of each segment) is read off the edge rows of the same window, in a
-    # second read and shuffle that is pruned to the keys and the value.
+    # The full rows are shuffled once, by innermost segment, for the row window. The first and
+    # last value of each segment are aggregated where the rows are read, so that shuffle
+    # carries one row per segment and task.
     w = Window.partitionBy(*keys[-1]).orderBy(*order)
     rows = (
         df.withColumn("__lag", F.lag(value).over(w))
@@ -95,13 +95,10 @@ def with_neighbours(
         .withColumn("__has_lag", F.lag(F.lit(True)).over(w).isNotNull())
         .withColumn("__has_lead", F.lead(F.lit(True)).over(w).isNotNull())
     )
-    edge_rows = rows.where(~F.col("__has_lag") | ~F.col("__has_lead"))
     tables: list[DataFrame] = [df] * len(levels)
-    # Each segment has exactly one first and one last row, so max() picks its value
-    # (null when that value is null).
-    tables[-1] = edge_rows.groupBy(*keys[-1]).agg(
-        F.max(F.when(~F.col("__has_lag"), F.col(value))).alias(_FIRST),
-        F.max(F.when(~F.col("__has_lead"), F.col(value))).alias(_LAST),
+    tables[-1] = df.groupBy(*keys[-1]).agg(
+        F.min_by(F.col(value), _order_struct(order)).alias(_FIRST),
+        F.max_by(F.col(value), _order_struct(order)).alias(_LAST),
     )
     for k in range(len(levels) - 2, -1, -1):
         child_order = _order_struct(levels[k + 1])

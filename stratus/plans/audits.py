@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import batch_month, clean_reading, strict_hour_label
-from stratus.operators import with_neighbours
+from stratus.operators import sized_lookup, with_neighbours
 from stratus.plans.cleansing import (
     CURRENT_TYPED_ROWS_SQL,
     DATE,
@@ -43,7 +43,9 @@ def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     pairs = manifest.select(
         "file_name", "delivery_id", F.lag("delivery_id").over(w).alias("previous_delivery_id")
     ).where(F.col("previous_delivery_id").isNotNull())
-    per_identity = observations(spark, root).groupBy("delivery_id", *IDENTITY).agg(
+    compared = pairs.select(F.explode(F.array("delivery_id", "previous_delivery_id")).alias("delivery_id"))
+    rows = observations(spark, root).join(sized_lookup(compared.distinct()), "delivery_id", "left_semi")
+    per_identity = rows.groupBy("delivery_id", *IDENTITY).agg(
         F.max_by(TEMP, F.col("line_no")).alias("t")
     )
     new = per_identity.join(pairs, "delivery_id", "inner").select(
@@ -200,24 +202,30 @@ def interpolate_across_site_boundaries(spark: SparkSession, root: str) -> DataFr
     with filling restricted to each site."""
     obs = observations(spark, root).withColumn("reading", clean_reading(TEMP))
     base = obs.select("delivery_id", "line_no", SITE, DATE, HOUR, "reading")
-    across = with_neighbours(
-        base, "reading", ["delivery_id"], [[SITE], [DATE]], [HOUR, "line_no"], "__ap", "__an"
-    )
-    across = across.withColumn(
-        "filled", F.coalesce("reading", (F.col("__ap") + F.col("__an")) / F.lit(2.0))
-    ).drop("__ap", "__an")
-    within = with_neighbours(
-        across, "reading", ["delivery_id", SITE], [[DATE]], [HOUR, "line_no"], "__wp", "__wn"
-    )
-    within_filled = F.coalesce("reading", (F.col("__wp") + F.col("__wn")) / F.lit(2.0))
-    return within.select(
+    both = fill_across_and_within(base, ["delivery_id"], [HOUR, "line_no"])
+    return both.select(
         "delivery_id",
         "line_no",
         SITE,
         "reading",
-        "filled",
-        (F.col("reading").isNull() & F.col("filled").isNotNull()).alias("interpolated"),
-        (~F.col("filled").eqNullSafe(within_filled)).alias("differs"),
+        F.col("across").alias("filled"),
+        (F.col("reading").isNull() & F.col("across").isNotNull()).alias("interpolated"),
+        (~F.col("across").eqNullSafe(F.col("within"))).alias("differs"),
+    )
+
+
+def fill_across_and_within(rows: DataFrame, batch: list[str], order: list[str]) -> DataFrame:
+    """``reading`` with isolated gaps filled ``across`` the batch's whole sequence and
+    ``within`` each site. One pass finds the neighbours of both: those of another site do
+    not count within."""
+    marked = rows.withColumn("__own", F.struct("reading", SITE))
+    marked = with_neighbours(marked, "__own", batch, [[SITE], [DATE]], order, "__prev", "__next")
+    across = (F.col("__prev.reading") + F.col("__next.reading")) / F.lit(2.0)
+    same_site = (F.col(f"__prev.{SITE}") == F.col(SITE)) & (F.col(f"__next.{SITE}") == F.col(SITE))
+    return marked.select(
+        *rows.columns,
+        F.coalesce("reading", across).alias("across"),
+        F.coalesce("reading", F.when(same_site, across)).alias("within"),
     )
 
 

@@ -7,24 +7,24 @@ batch columns, so batches never mix. The steps, in order:
 
 1. temperature ``-99`` or NaN becomes null;
 2. the site name loses its `` (code)`` suffix;
-3. a null country with a known region becomes the region's most frequent country;
-4. an isolated missing reading becomes the mean of its neighbours in the site's series;
-5. ``day_night`` is ``D`` for hours 8-16, else ``N``;
-6. ``avg_temp``/``count_temp``: zero-filled mean and reading count per site, date and
+3. an isolated missing reading becomes the mean of its neighbours in the site's series;
+4. ``day_night`` is ``D`` for hours 8-16, else ``N``;
+5. ``avg_temp``/``count_temp``: zero-filled mean and reading count per site, date and
    day/night;
+6. a null country with a known region becomes the region's most frequent country;
 7. the date becomes a ``date`` and the hour an ``HH:00`` label.
 
-The rows are shuffled by batch, site and date: interpolation works per site-day
-(neighbours across midnight come from a per-site-day summary, read and shuffled separately), and the day/night
-means reuse that partitioning, so a station with a large share of all rows never lands
-in a single task.
+The rows are shuffled once, by batch, site and date: interpolation works per site-day
+(neighbours across midnight come from a summary with one row per site-day), and the
+day/night means reuse that partitioning, so a station with a large share of all rows never
+lands in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import clean_reading, day_night, strict_hour_label, observation_date, strip_code_suffix
@@ -44,6 +44,7 @@ def cleanse_core(
     keep_unfilled: str | None = None,
     keep_mode: str | None = None,
     keep_rows: str | None = None,
+    impute_country: bool = True,
 ) -> DataFrame:
     """Steps 1-6 of the cleansing; the date stays text and the hour an integer.
 
@@ -51,7 +52,7 @@ def cleanse_core(
     ``cross_site`` takes neighbours along the whole batch ordered by site, date and hour,
     so a gap at a site's edge borrows from the adjacent site. ``keep_unfilled`` keeps
     the reading after step 1, ``keep_mode`` the region's mode country and ``keep_rows``
-    the row count of the day/night group."""
+    the row count of the day/night group. Without ``impute_country`` step 6 is left out."""
     batch = list(batch)
     order = list(order)
     df = rows.withColumn(TEMP, clean_reading(TEMP)).withColumn(
@@ -59,7 +60,6 @@ def cleanse_core(
     )
     if keep_unfilled:
         df = df.withColumn(keep_unfilled, F.col(TEMP))
-    df = impute_group_mode(df, "Country", batch + ["Region"], mode_col=keep_mode)
     if cross_site:
         within, levels = batch, [[SITE], [DATE]]
     else:
@@ -68,10 +68,10 @@ def cleanse_core(
     df = df.withColumn("day_night", day_night(HOUR))
     df = with_zero_filled_mean(df, TEMP, batch + [SITE, DATE, "day_night"])
     if keep_rows:
-        from pyspark.sql import Window
-
         w = Window.partitionBy(*batch, SITE, DATE, "day_night")
         df = df.withColumn(keep_rows, F.count(F.lit(1)).over(w))
+    if impute_country:
+        df = impute_group_mode(df, "Country", batch + ["Region"], mode_col=keep_mode, counted=rows)
     return df
 
 

@@ -1,96 +1,108 @@
 """Model-based filling of the gaps neighbour interpolation leaves.
 
-After cleansing, a reading is still missing when it sits in a run of gaps or at the edge
-of a series. A linear model (Spark ML, trained on every present reading) predicts it
-from features available for every row:
+After interpolation, a reading is still missing when it sits in a run of gaps or at the edge
+of a series. A linear model (Spark ML, trained on every original reading) predicts it from
+features available for every row, none of which contains the row's own reading:
 
 * the site's mean reading at that hour of day (a per-site diurnal profile);
-* the mean of the site-day's present readings;
-* the nearest present readings before and after it within the site-day, and how many
-  rows away they are;
+* the mean of the site-day's other readings;
+* the nearest readings before and after it within the site-day, and how many rows away
+  they are;
 * the hour of day.
 
 Missing features fall back to the next broader mean, so every row gets a prediction.
-All features are aggregations or windows over the partitioning the cleansing already
-uses (batch, site, date), plus a per-site-hour table joined by key.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP
-from stratus.plans.star import batch_rows_core
+from stratus.operators import sized_lookup
+from stratus.operators.means import usable
+from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core
+from stratus.session import checkpoint_root
+from stratus.sources.tables import observations
 
 FEATURES = ["f_site_hour", "f_site_day", "f_prev", "f_next", "f_prev_dist", "f_next_dist", "f_hour"]
+READING = "reading"
 
 
-def gap_features(core: DataFrame, value: str = TEMP, batch: str = "dt") -> DataFrame:
-    """Add the model's feature columns to cleansed rows (see the module docstring)."""
-    order = [HOUR, "delivery_id", "line_no"]
-    seg = Window.partitionBy(batch, SITE, DATE)
-    before = seg.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    after = seg.orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    rn = F.row_number().over(seg.orderBy(*order))
-    df = core.withColumn("__rn", rn)
-    df = df.withColumn("__rn_v", F.when(F.col(value).isNotNull(), F.col("__rn")))
+def _mean_of_others(total: Column, count: Column, value: Column) -> Column:
+    """A group's mean without the row's own value; null if there is no other."""
+    others = count - F.when(value.isNotNull(), 1).otherwise(0)
+    return F.when(others > 0, (total - F.coalesce(value, F.lit(0.0))) / others)
+
+
+def gap_features(rows: DataFrame, value: str = READING, batch: str = "delivery_id") -> DataFrame:
+    """Add the model's feature columns (see the module docstring) to rows with readings."""
+    day = Window.partitionBy(batch, SITE, DATE)
+    onwards = day.orderBy(HOUR, "line_no")
+    backwards = day.orderBy(F.desc(HOUR), F.desc("line_no"))
+    so_far = (Window.unboundedPreceding, -1)
+    own = F.col(value)
+    present = F.when(own.isNotNull(), F.struct(own.alias("v"), F.col("__place").alias("at")))
     df = (
-        df.withColumn("__prev", F.last(value, ignorenulls=True).over(before))
-        .withColumn("__prev_rn", F.last("__rn_v", ignorenulls=True).over(before))
-        .withColumn("__next", F.first(value, ignorenulls=True).over(after))
-        .withColumn("__next_rn", F.first("__rn_v", ignorenulls=True).over(after))
-        .withColumn("__day_mean", F.avg(value).over(seg))
+        rows.withColumn("__place", F.row_number().over(onwards))
+        .withColumn("__prev", F.last(present, ignorenulls=True).over(onwards.rowsBetween(*so_far)))
+        .withColumn("__day", _mean_of_others(F.sum(own).over(day), F.count(own).over(day), own))
+        .withColumn("__next", F.last(present, ignorenulls=True).over(backwards.rowsBetween(*so_far)))
     )
-    profile = core.groupBy(SITE, HOUR).agg(F.avg(value).alias("__site_hour"))
-    # The overall mean is one row by construction; it is joined on a constant key.
-    overall = core.agg(F.avg(value).alias("__all")).withColumn("__k", F.lit(1))
-    df = df.withColumn("__k", F.lit(1)).join(profile, [SITE, HOUR], "left")
-    df = df.join(F.broadcast(overall), "__k", "left")
-    site_hour = F.coalesce("__site_hour", "__day_mean", "__all")
-    site_day = F.coalesce("__day_mean", "__site_hour", "__all")
+    profile = rows.groupBy(SITE, HOUR).agg(F.sum(own).alias("__sum"), F.count(own).alias("__n"))
+    overall = F.lit(rows.agg(F.avg(own)).first()[0]).cast("double")
+    df = df.join(sized_lookup(profile), [SITE, HOUR], "left")
+    df = df.withColumn("__hour", _mean_of_others(F.col("__sum"), F.col("__n"), own))
+    site_day = F.coalesce("__day", "__hour", overall)
+    distance = lambda side: F.coalesce(F.abs(F.col("__place") - F.col(f"{side}.at")), F.lit(24)).cast("double")
     return df.select(
-        *core.columns,
-        site_hour.alias("f_site_hour"),
+        *rows.columns,
+        F.coalesce("__hour", "__day", overall).alias("f_site_hour"),
         site_day.alias("f_site_day"),
-        F.coalesce("__prev", "__next", site_day).alias("f_prev"),
-        F.coalesce("__next", "__prev", site_day).alias("f_next"),
-        F.coalesce(F.col("__rn") - F.col("__prev_rn"), F.lit(24)).cast("double").alias("f_prev_dist"),
-        F.coalesce(F.col("__next_rn") - F.col("__rn"), F.lit(24)).cast("double").alias("f_next_dist"),
-        F.col(HOUR).cast("double").alias("f_hour"),
+        F.coalesce("__prev.v", "__next.v", site_day).alias("f_prev"),
+        F.coalesce("__next.v", "__prev.v", site_day).alias("f_next"),
+        distance("__prev").alias("f_prev_dist"),
+        distance("__next").alias("f_next_dist"),
+        F.coalesce(F.col(HOUR), F.lit(12)).cast("double").alias("f_hour"),
     )
 
 
-def fit_gap_model(features: DataFrame, value: str = TEMP):
-    """Fit the linear model on every row with a present reading."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
-    train = assembler.transform(features.where(F.col(value).isNotNull() & F.col("f_site_hour").isNotNull()))
-    lr = LinearRegression(featuresCol="features", labelCol=value, solver="normal", regParam=0.01)
-    return assembler, lr.fit(train)
+def predict_readings(features: DataFrame, training: DataFrame, value: str = READING) -> DataFrame:
+    """Add the ``prediction`` of a linear model fitted to the readings of ``training``."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol=value, solver="normal", regParam=0.01)
+    fitted = model.fit(assembler.transform(training.where(F.col(value).isNotNull())))
+    return fitted.transform(assembler.transform(features)).drop("features")
 
 
-def learned_temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Current typed rows, cleansed per batch, with every reading neighbour
-    interpolation could not fill predicted by the model."""
-    from stratus.plans.reports import current_rows
-
-    core = batch_rows_core(current_rows(spark, root).drop("file_name"))
-    features = gap_features(core).checkpoint(eager=True)
-    assembler, model = fit_gap_model(features)
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    scored = model.transform(assembled.transform(features)).drop("features")
-    filled = F.coalesce(F.col(TEMP), F.col("prediction"))
-    method = F.when(F.col(TEMP).isNotNull(), F.lit("reading")).otherwise(F.lit("model"))
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """One row per observation row, with its temperature and where it comes from.
+
+    ``fill_method`` is ``reading``, ``interpolated`` (the mean of both neighbours) or
+    ``model``. Without a single reading nothing can be filled and both are null."""
+    core = cleanse_core(rows, ["delivery_id"], ["line_no"], keep_unfilled=READING, impute_country=False)
+    core = core.select("delivery_id", "line_no", SITE, DATE, HOUR, TEMP, usable(READING).alias(READING))
+    checkpoint_root(rows.sparkSession)
+    core = core.checkpoint()  # read by the profile, the fit and the prediction
+    if core.where(F.col(READING).isNotNull()).isEmpty():
+        scored = core.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        features = gap_features(core).checkpoint()
+        scored = predict_readings(features, features)
+    method = (
+        F.when(F.col(READING).isNotNull(), "reading")
+        .when(F.col(TEMP).isNotNull(), "interpolated")
+        .when(F.col("prediction").isNotNull(), "model")
+    )
     return scored.select(
-        "dt",
-        "delivery_id",
-        "line_no",
-        SITE,
-        DATE,
-        HOUR,
+        "delivery_id", "line_no", SITE, DATE, HOUR,
         F.col(TEMP).alias("interpolated_temperature"),
-        filled.alias("filled_temperature"),
+        F.coalesce(TEMP, "prediction").alias("filled_temperature"),
         method.alias("fill_method"),
     )
+
+
+def learned_temperature_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation row, its temperature predicted where interpolation cannot fill it."""
+    return fill_gaps(observations(spark, root))

@@ -22,7 +22,7 @@ from stratus.functions import (
     strip_code_suffix,
     surrogate_key,
 )
-from stratus.operators import exact_mean, exact_sum, group_mode, rows_at_extreme
+from stratus.operators import exact_mean, exact_sum, rows_at_extreme
 from stratus.plans.cleansing import (
     CURRENT_TYPED_ROWS_SQL,
     DATE,
@@ -80,7 +80,7 @@ def sentinel_gap_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: rows, missing temperatures by form (sentinel, NaN, null), how many
     interpolation filled and how many stay missing."""
     obs = observations(spark, root).withColumn("__raw_temp", F.col(TEMP))
-    core = cleanse_core(obs, ["delivery_id"], ["line_no"], keep_unfilled="__unfilled")
+    core = cleanse_core(obs, ["delivery_id"], ["line_no"], keep_unfilled="__unfilled", impute_country=False)
     return core.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("__raw_temp") == -99, 1)).alias("sentinel_rows"),
@@ -352,8 +352,8 @@ def fact_rows_without_keys(spark: SparkSession, root: str) -> DataFrame:
     return out.select("dt", "Region", "rows", "missing_rows", reason.alias("reason"))
 
 
-def _batch_core(spark: SparkSession, root: str) -> DataFrame:
-    return batch_rows_core(current_rows(spark, root).drop("file_name"))
+def _batch_core(spark: SparkSession, root: str, impute_country: bool = True) -> DataFrame:
+    return batch_rows_core(current_rows(spark, root).drop("file_name"), impute_country)
 
 
 def day_night_means(core: DataFrame) -> DataFrame:
@@ -367,7 +367,7 @@ def day_night_means(core: DataFrame) -> DataFrame:
 
 def day_night_means_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Zero-filled day and night means per batch, site and date, with counts."""
-    out = day_night_means(_batch_core(spark, root))
+    out = day_night_means(_batch_core(spark, root, impute_country=False))
     return out.select(
         "dt",
         SITE,
@@ -381,7 +381,7 @@ def day_night_means_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def day_night_contrast_per_site_day(spark: SparkSession, root: str) -> DataFrame:
     """Daytime minus night-time mean per batch, site and date having both."""
-    means = day_night_means(_batch_core(spark, root))
+    means = day_night_means(_batch_core(spark, root, impute_country=False))
     out = means.groupBy("dt", SITE, DATE).agg(
         F.max(F.when(F.col("day_night") == "D", F.col("avg_temp"))).alias("day_avg"),
         F.max(F.when(F.col("day_night") == "N", F.col("avg_temp"))).alias("night_avg"),
@@ -514,11 +514,6 @@ def site_days_split_across_batches(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("batches") > 1)
 
 
-def group_mode_table(spark: SparkSession, root: str) -> DataFrame:
-    """Most frequent country per delivery and region."""
-    return group_mode(observations(spark, root), "Country", ["delivery_id", "Region"], "mode_country")
-
-
 # --- Reference statements (DuckDB dialect) -------------------------------------------
 
 

@@ -165,9 +165,9 @@ def daily_daytime_aggregate(spark, root: str) -> DataFrame:
     return aggregate_from_core(_per_delivery_core(spark, root), ["delivery_id"], ["line_no"])
 
 
-def batch_rows_core(current_rows: DataFrame) -> DataFrame:
+def batch_rows_core(current_rows: DataFrame, impute_country: bool = True) -> DataFrame:
     """Cleansing of current rows with each ``dt`` a batch (order: delivery, line)."""
-    return cleanse_core(current_rows, ["dt"], ["delivery_id", "line_no"])
+    return cleanse_core(current_rows, ["dt"], ["delivery_id", "line_no"], impute_country=impute_country)
 
 
 def final_aggregate(spark, root: str) -> DataFrame:
@@ -353,13 +353,6 @@ LEFT JOIN site ON site.site_id = top.fk_site_id
 HOTTEST_DAY_REPORT_SQL = report_sql()
 HOTTEST_DAY_PER_MONTH_SQL = report_sql("strftime(ObservationDate, '%Y-%m')")
 
-EXPORT_REPORT_CSV_SQL = f"""
-SELECT ObservationDate, avg_temp,
-       CAST(to_json(Temperature) AS VARCHAR) AS Temperature,
-       Region, Country, ForecastSiteCode, SiteName, Latitude, Longitude
-FROM ({HOTTEST_DAY_REPORT_SQL})
-"""
-
 HOTTEST_DAY_PER_REGION_SQL = f"""
 WITH agg AS ({FINAL_AGGREGATE_SQL}),
 geo AS ({GEO_DIMENSION_SQL}),

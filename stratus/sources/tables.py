@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.schemas import OBSERVATION_SCHEMA, TABLE_SCHEMAS
 
@@ -34,20 +35,49 @@ def delivery_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "delivery_lines")
 
 
+# Texts that stand for a missing value in monthly files.
+MISSING = ("", "NA", "NaN")
+
+
 def read_observation_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Monthly observation CSV files (header row, byte-order mark allowed) with the
-    declared 15-column schema and no inference. Blank fields and the tokens ``NA`` and
-    ``NaN`` become null; a malformed line fails the read rather than being guessed at.
-    For files that need line-level quarantine, load their lines and use
-    ``stratus.sources.text_feed.parse_lines`` instead."""
-    df = (
-        spark.read.schema(OBSERVATION_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "NA")  # blank fields are null as well
-        .option("nanValue", "NaN")
+    """Monthly observation CSV files (header row, byte-order mark allowed) with the declared
+    15 columns. Empty, ``NA`` and ``NaN`` fields are null in every column; any other text
+    comes back exactly, with its line breaks and outer spaces. A value that does not fit its
+    column fails the read. For files that need line-level quarantine, load their lines and
+    use ``stratus.sources.text_feed.parse_lines`` instead."""
+    return _typed_fields(_csv_records(spark, paths))
+
+
+def _csv_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in OBSERVATION_SCHEMA])
+    return (
+        spark.read.schema(texts)
+        .options(header=True, enforceSchema=False, multiLine=True, mode="FAILFAST", escape='"')
         .csv(paths)
     )
-    temp = F.col("ScreenTemperature")
-    return df.withColumn("ScreenTemperature", F.nanvl(temp, F.lit(None).cast("double")))
+
+
+def _typed_fields(records: DataFrame, *also: Column) -> DataFrame:
+    value = lambda f: F.when(~F.col(f.name).isin(*MISSING), F.col(f.name)).cast(f.dataType)
+    return records.select(*also, *[value(f).alias(f.name) for f in OBSERVATION_SCHEMA])
+
+
+def read_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files ``weather.<dt>.<delivery_id>.csv`` of a folder as observation rows with
+    ``dt``, ``delivery_id`` and ``line_no``, the record's place in its file (the header is 1).
+
+    Quoted fields may hold line breaks, so one task reads a file from start to end, and
+    numbering its records takes no larger group than that."""
+    path = F.col("_metadata.file_name")
+    records = _csv_records(spark, f"{folder.rstrip('/')}/weather.*.csv").select(
+        "*", path.alias("__file"), F.monotonically_increasing_id().alias("__at")
+    )
+    place = F.row_number().over(Window.partitionBy("__file").orderBy("__at")) + 1
+    part = lambda i: F.split_part("__file", F.lit("."), F.lit(i))
+    numbered = records.withColumn("__line", place)
+    return _typed_fields(
+        numbered,
+        part(2).alias("dt"),
+        part(3).cast("long").alias("delivery_id"),
+        F.col("__line").cast("long").alias("line_no"),
+    )

@@ -21,9 +21,10 @@ from pyspark.sql import types as T
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_FIELDS, OBSERVATION_HEADER
 
 # One CSV field: a double-quoted field (two double quotes inside stand for one) or an
-# unquoted field without commas or quotes. Possessive quantifiers keep the matcher
-# linear (and its stack shallow) on very long fields.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# unquoted field, in which double quotes after the first character come in pairs and are
+# kept. Possessive quantifiers keep the matcher linear (and its stack shallow) on very long
+# fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"]++(?:"[^",]*+"|[^,"]++)*+)?+)'
 _WELL_FORMED_15 = "^" + _FIELD + "(?:," + _FIELD + "){14}$"
 _FIELD_THEN_COMMA = "(" + _FIELD + "),"
 

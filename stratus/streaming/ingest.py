@@ -33,8 +33,3 @@ def stream_text_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{out}/rows", rows_schema).select(
         "delivery_id", "line_no", *OBSERVATION_COLUMNS
     )
-
-
-def stream_text_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The quarantine written by a text-ingest run into ``out``."""
-    return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
