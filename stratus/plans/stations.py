@@ -116,7 +116,7 @@ norms AS (
     GROUP BY ALL HAVING count(DISTINCT ForecastSiteCode) > 1
 )
 SELECT ForecastSiteCode, left(ObservationDate, 7) AS month, count(*) AS compared,
-       avg(reading - norm) AS bias
+       CAST(sum(CAST(reading - norm AS DECIMAL(18, 6))) AS DOUBLE) / count(*) AS bias
 FROM r JOIN norms USING (Region, ObservationDate, ObservationTime)
 WHERE reading IS NOT NULL
 GROUP BY ALL

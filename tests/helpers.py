@@ -1,4 +1,4 @@
-"""Builders for small observation tables used by the tests (made up for the tests)."""
+"""Builders for small observation tables used by the tests."""
 
 from __future__ import annotations
 

@@ -52,6 +52,9 @@ CASES = [
     (stream_reports.stream_late_rows_by_watermark, stream_reports.LATE_ROWS_BY_WATERMARK_SQL),
 ]
 
+# Jobs that report only faults, which the small tables need not hold.
+MAY_BE_EMPTY = {"surrogate_key_collisions", "arrival_order_anomalies", "site_days_split_across_batches"}
+
 
 @pytest.fixture(scope="module")
 def odd(data_dir) -> str:
@@ -60,8 +63,8 @@ def odd(data_dir) -> str:
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, odd, job, sql):
-    assert_same(job(spark, odd), sql, odd) >= 0
+    assert assert_same(job(spark, odd), sql, odd) > 0 or job.__name__ in MAY_BE_EMPTY
 
 
 def test_flagship_on_smallest_tables(spark, sf001):
-    assert_same(star.hottest_day_report(spark, sf001), star.HOTTEST_DAY_REPORT_SQL, sf001) >= 1
+    assert assert_same(star.hottest_day_report(spark, sf001), star.HOTTEST_DAY_REPORT_SQL, sf001) >= 1

@@ -1,8 +1,10 @@
-from pyspark.ml.feature import VectorAssembler
+from helpers import frame, obs_row
 from pyspark.sql import functions as F
 
+from stratus.functions import clean_reading
+from stratus.operators.means import usable
 from stratus.plans import gapfill, replay, star
-from stratus.plans.reports import current_rows
+from stratus.sources.tables import observations
 
 
 def test_replay_laws(spark, sf001):
@@ -19,23 +21,25 @@ def test_replay_laws(spark, sf001):
 
 
 def test_gap_model_beats_baselines_on_held_out_readings(spark, sf01):
-    core = star.batch_rows_core(current_rows(spark, sf01).drop("file_name"))
-    hide = (F.xxhash64("delivery_id", "line_no") % 10 == 0) & F.col("ScreenTemperature").isNotNull()
-    core = core.withColumn("__hide", hide).withColumn("truth", F.col("ScreenTemperature"))
-    core = core.withColumn("ScreenTemperature", F.when(F.col("__hide"), None).otherwise(F.col("ScreenTemperature")))
-    feats = gapfill.gap_features(core)
-    _, model = gapfill.fit_gap_model(feats.where(~F.col("__hide")))
-    asm = VectorAssembler(inputCols=gapfill.FEATURES, outputCol="features", handleInvalid="keep")
-    scored = model.transform(asm.transform(feats.where(F.col("__hide"))))
-    err = scored.agg(
-        F.avg(F.abs(F.col("prediction") - F.col("truth"))),
-        F.avg(F.abs(F.col("f_site_hour") - F.col("truth"))),
-        F.avg(F.abs(F.col("f_site_day") - F.col("truth"))),
-    ).first()
-    assert err[0] < err[1] and err[0] < err[2]
-
-
-def test_gap_fill_fills_every_row(spark, sf001):
+    rows = observations(spark, sf01).withColumn("truth", usable(clean_reading("ScreenTemperature")))
+    hidden = F.xxhash64("delivery_id", "line_no") % 10 == 0
+    rows = rows.withColumn("reading", F.when(~hidden, F.col("truth")))
+    features = gapfill.gap_features(rows).checkpoint()
+    scored = gapfill.predict_readings(features.where(hidden & F.col("truth").isNotNull()), features)
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("truth")))
+    model, site_hour, site_day = scored.agg(*map(error, ["prediction", "f_site_hour", "f_site_day"])).first()
+    assert model < site_hour and model < site_day
+
+
+def test_gap_features_leave_out_the_own_reading(spark):
+    rows = frame(spark, [obs_row(line_no=2 + h, hour=h, temp=t) for h, t in enumerate([1.0, 2.0, 6.0])])
+    found = gapfill.gap_features(rows.withColumn("reading", F.col("ScreenTemperature"))).orderBy("line_no")
+    assert [(r.f_site_day, r.f_prev, r.f_next) for r in found.collect()] == [(4, 2, 2), (3.5, 1, 6), (1.5, 2, 2)]
+
+
+def test_gap_fill_keeps_and_fills_every_row(spark, sf001):
     out = gapfill.learned_temperature_gap_fill(spark, sf001)
     assert out.where(F.col("filled_temperature").isNull()).count() == 0
-    assert out.count() == current_rows(spark, sf001).count()
+    assert out.count() == observations(spark, sf001).count()
+    methods = {r[0] for r in out.select("fill_method").distinct().collect()}
+    assert methods == {"reading", "interpolated", "model"}
