@@ -37,23 +37,20 @@ class LanguageModel:
     """Log frequencies of words and of n-grams (``^`` and ``$`` mark a word's ends)."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, tuple[float, ...]]
+    grams: dict[str, tuple[float, ...]]
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> Sequence[float]:
         """Each language's log frequency of the word, or of its longest known n-grams."""
         if word in self.words:
             return self.words[word]
-        marked = f"^{word}$"
+        marked, known = f"^{word}$", self.grams.get
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [
-                self.grams[gram]
-                for i in range(len(marked) - n + 1)
-                if (gram := marked[i : i + n]) in self.grams
-            ]
+            grams = [marked[i : i + n] for i in range(len(marked) - n + 1)]
+            found = [scores for scores in map(known, grams) if scores]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(column) / len(found) for column in zip(*found)]
+        return [0.0] * len(self.languages)
 
 
 class LanguageScorer:
@@ -73,7 +70,7 @@ class LanguageScorer:
             row = len(self.row_of) + 1
             if row >= len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.scores[row] = sum(self.model.word_scores(word) for word in words)
+            self.scores[row] = [sum(column) for column in zip(*map(self.model.word_scores, words))]
         self.row_of[token] = row
         return row
 
@@ -83,21 +80,21 @@ class LanguageScorer:
             return UNDETERMINED, 0.0
         if len(self.row_of) > REMEMBERED:
             self.row_of.clear()
-        known = self.row_of.get
-        rows = [known(t) or self._row(t) for t in text.lower().split()]
+        known = self.row_of
+        rows = [known[t] if t in known else self._row(t) for t in text.lower().split()]
         total = self.scores[rows].sum(axis=0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _log_frequencies(rows: list, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_frequencies(rows: list, languages: list[str]) -> dict[str, tuple[float, ...]]:
     """Smoothed log frequency by language of each key in rows of (lang, key, n)."""
     position = {lang: i for i, lang in enumerate(languages)}
     counts: dict[str, np.ndarray] = {}
     for lang, key, n in rows:
         counts.setdefault(key, np.full(len(languages), 0.5))[position[lang]] += n
     totals = np.log(sum(counts.values())) if counts else 0
-    return {key: np.log(c) - totals for key, c in counts.items()}
+    return {key: tuple((np.log(c) - totals).tolist()) for key, c in counts.items()}
 
 
 def fit_languages(
