@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import (
+    day_night,
     hour_label,
     natural_key,
     observation_date,
     strip_code_suffix,
     surrogate_key,
 )
-from stratus.operators import rows_at_extreme, sized_lookup
+from stratus.operators import rows_at_extreme, sized_lookup, with_zero_filled_mean
 from stratus.plans.cleansing import (
     CURRENT_TYPED_ROWS_SQL,
     DATE,
@@ -88,6 +89,31 @@ def fact_from_core(core: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return out.select(*extra, *FACT_COLUMNS)
 
 
+def _readings_by_day(
+    day: DataFrame, keys: Sequence[str], label: Column, order: Sequence[str]
+) -> DataFrame:
+    """One row per ``keys`` with its mean and the last reading of each hour, by label."""
+    per_hour = day.groupBy(*keys, HOUR).agg(
+        F.max_by(F.col(TEMP), F.struct(*order)).alias("__v"),
+        F.max("avg_temp").alias("avg_temp"),
+    )
+    return per_hour.groupBy(*keys).agg(
+        F.max("avg_temp").alias("avg_temp"),
+        F.map_from_entries(
+            F.array_sort(F.collect_list(F.struct(label.alias("k"), F.col("__v"))))
+        ).alias("Temperature"),
+    )
+
+
+def aggregate_from_fact(fact: DataFrame, batch: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The same aggregate from stored fact rows, which hold all that it needs."""
+    hour = F.substring(HOUR, 1, 2).cast("int")
+    day = with_zero_filled_mean(
+        fact.where(day_night(hour) == "D"), TEMP, [*batch, "fk_site_id", DATE]
+    ).where("avg_temp is not null and fk_location_id is not null")
+    return _readings_by_day(day, [*batch, "fk_site_id", DATE, "fk_location_id"], F.col(HOUR), order)
+
+
 def aggregate_from_core(
     core: DataFrame, batch: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -105,17 +131,7 @@ def aggregate_from_core(
     day = core.where(
         (F.col("day_night") == "D") & F.col("avg_temp").isNotNull() & loc_text.isNotNull()
     ).withColumn("__loc", loc_text)
-    keys = [*batch, SITE, DATE, "__loc"]
-    per_hour = day.groupBy(*keys, HOUR).agg(
-        F.max_by(F.col(TEMP), F.struct(*order)).alias("__v"),
-        F.max("avg_temp").alias("avg_temp"),
-    )
-    per_day = per_hour.groupBy(*keys).agg(
-        F.max("avg_temp").alias("avg_temp"),
-        F.map_from_entries(
-            F.array_sort(F.collect_list(F.struct(hour_label(HOUR).alias("k"), F.col("__v"))))
-        ).alias("Temperature"),
-    )
+    per_day = _readings_by_day(day, [*batch, SITE, DATE, "__loc"], hour_label(HOUR), order)
     return per_day.select(
         *batch,
         surrogate_key(F.col("__loc")).alias("fk_location_id"),

@@ -1,14 +1,13 @@
-"""Parquet sinks of the star schema: append-only upserts and batch replacement.
+"""Parquet sinks of the star schema: append-only upserts and new partitions.
 
-Plain Parquet folders have no transactions, so every sink is written to be safe to run
-again: upserts add only rows not yet stored, and replacements overwrite whole batch
-partitions. A job interrupted part way is recovered by running it again. One writer per
-table is assumed.
+Plain Parquet folders have no transactions, so no sink changes what is stored: upserts add
+only rows not yet there, and partitions are added under new names. A job interrupted part
+way is recovered by running it again. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,53 +57,18 @@ def append_unseen(
     return new
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
-def replace_partitions(
-    spark: SparkSession,
-    rows: DataFrame,
-    path: str,
-    schema: T.StructType,
-    partition_col: str,
-    batches: Iterable[str],
-    cluster_by: Sequence[str] = (),
-    present: Iterable[str] | None = None,
+def append_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
 ) -> None:
-    """Replace whole partitions of the table at ``path``: each batch in ``batches``
-    holds exactly its rows in ``rows`` afterwards, whatever it held before, and other
-    partitions are untouched. A batch with no rows is emptied.
-
-    ``present`` names the batches that have rows; when not given it is computed from
-    ``rows`` (so ``rows`` should be cached). Rows are range-partitioned and sorted by
-    the batch and ``cluster_by`` columns, so each written file covers a narrow, sorted
-    range (for data skipping) and a large batch is spread over many tasks."""
-    batches = sorted(set(batches))
-    cols = [f.name for f in schema.fields]
-    data = rows.select(*cols).where(F.col(partition_col).isin(batches))
-    if present is None:
-        present = [r[0] for r in data.select(partition_col).distinct().collect()]
-    present = set(present)
-    order = [partition_col, *cluster_by]
+    """Add ``rows`` to the table at ``path``, in folders by the ``partition_by`` columns.
+
+    With ``cluster_by``, rows are range-partitioned and sorted by both, so each written file
+    covers a narrow, sorted range (for data skipping) and a large partition is spread over
+    many tasks."""
     if cluster_by:
-        data = data.repartitionByRange(*order).sortWithinPartitions(*order)
-    if present:
-        (
-            data.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    inner = T.StructType([f for f in schema.fields if f.name != partition_col])
-    for b in batches:
-        part = f"{path.rstrip('/')}/{partition_col}={b}"
-        if b not in present and _path_exists(spark, part):
-            # The batch is now empty: overwrite its partition with no rows.
-            spark.createDataFrame([], inner).write.mode("overwrite").parquet(part)
+        order = [*partition_by, *cluster_by]
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 REPORT_CSV_SCHEMA = T.StructType(
