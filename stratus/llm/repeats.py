@@ -117,8 +117,9 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         )
         .where("first < last").select("path", "first", "branches")
     )
-    hits = stored(found.join(shared, "path"), "shared-paths")
     later = F.col(id_col) > F.col("first")
+    hits = found.select(id_col, "path", "start", "windows").join(shared, "path")
+    hits = stored(hits.where(F.col("branches") | later), "shared-paths")
     whole = hits.where(~F.col("branches") & later).select(id_col, "start", F.size("windows").alias("n"))
     single = hits.where("branches").select(
         id_col, "path", "start", F.posexplode("windows").alias("place", "window")
@@ -129,6 +130,32 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return whole.union(branched.select(id_col, (F.col("start") + F.col("place")), F.lit(1)))
 
 
+def covered_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, starts, ends)``: the ranges of words under repeated windows, apart and in order."""
+    runs = repeated_windows(docs, id_col, text_col).groupBy(id_col).agg(
+        F.collect_list(F.struct("start", "n")).alias("runs")  # no more than the text has words
+    )
+
+    def make():
+        def convert(batch: pa.RecordBatch) -> dict:
+            runs = batch.column(1)
+            first = runs.values.field("start").to_numpy()
+            after = first + runs.values.field("n").to_numpy() + WINDOW - 1
+            bounds, starts, ends = runs.offsets.to_numpy(), [], []
+            for low, high in zip(bounds, bounds[1:]):
+                order = low + np.argsort(first[low:high])
+                reached = np.maximum.accumulate(after[order])
+                gap = first[order][1:] > reached[:-1]
+                starts.append(first[order][np.append(True, gap)])
+                ends.append(reached[np.append(gap, True)])
+            return {id_col: batch.column(0), "starts": starts, "ends": ends}
+
+        return convert
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return map_rows(runs, make, f"`{id_col}` {kind}, starts array<int>, ends array<int>")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``n_words``, ``n_removed`` and the ``kept`` words.
 
@@ -137,25 +164,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and joined again by single spaces. Null texts have no words. Rows with a null id are
     kept whole and repeat nothing for others; rows with the same id count as one document.
     """
-    covered = repeated_windows(docs, id_col, text_col).groupBy(id_col).agg(
-        F.collect_list(F.struct("start", "n")).alias("runs")  # no more than the text has words
-    )
+    # Stored, so that Spark knows the ranges' size when it plans the join: it leaves the
+    # texts where they are while the ranges are small enough to broadcast.
+    covered = stored(covered_words(docs, id_col, text_col), "covered-words")
 
     def make():
         def convert(batch: pa.RecordBatch) -> dict:
             n_words, n_removed, kept = [], [], []
-            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, starts, ends in zip(*[batch.column(i).to_pylist() for i in (1, 2, 3)]):
                 words = (text or "").encode().split()
+                stay, at = [], 0
+                for start, end in zip(starts or [], ends or []):
+                    stay += words[at:start]
+                    at = end
+                stay += words[at:]
                 n_words.append(len(words))
-                if runs:
-                    change = np.zeros(len(words) + 1, dtype=np.int64)
-                    starts, lengths = np.array([(r["start"], r["n"]) for r in runs]).T
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + lengths + WINDOW - 1, -1)
-                    stays = np.cumsum(change[:-1]) == 0
-                    words = [words[i] for i in np.flatnonzero(stays)]
-                n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words).decode())
+                n_removed.append(len(words) - len(stay))
+                kept.append(b" ".join(stay).decode())
             return {id_col: batch.column(0), "n_words": n_words, "n_removed": n_removed, "kept": kept}
 
         return convert
