@@ -5,6 +5,9 @@ with the same smallest k-gram form one path, named by that k-gram. Where every d
 runs through a path in the same way it does not branch, and one comparison settles all its
 windows; only the windows of branching paths are compared one by one. The positions kept
 with each path say which words of which document are covered.
+
+Paths and windows are matched by short hashes, which only nominate repeats. The words at the
+kept positions of all documents concerned are compared before any word counts as repeated.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ def document_paths(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, path, content, start, windows)`` of every path through every text.
 
     ``content`` is equal for equal windows; ``start`` counts words; ``windows`` holds 32
-    bits of each window's hash, which tell the windows of one path apart.
+    bits of each window's hash. Different windows can, rarely, agree in both.
     """
 
     def make():
@@ -107,27 +110,77 @@ def document_paths(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_rows(rows, make, schema)
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, start, n)``: runs of ``n`` windows that also start in a document of smaller id."""
+def nominated_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, path, start, n)``: runs of ``n`` windows whose hashes occur in several documents."""
     found = document_paths(docs, id_col, text_col)
     shared = (
         found.groupBy("path").agg(
             F.min(id_col).alias("first"), F.max(id_col).alias("last"),
             (F.min("content") != F.max("content")).alias("branches"),
         )
-        .where("first < last").select("path", "first", "branches")
+        .where("first < last").select("path", "branches")
     )
-    later = F.col(id_col) > F.col("first")
     hits = found.select(id_col, "path", "start", "windows").join(shared, "path")
-    hits = stored(hits.where(F.col("branches") | later), "shared-paths")
-    whole = hits.where(~F.col("branches") & later).select(id_col, "start", F.size("windows").alias("n"))
+    hits = stored(hits, "shared-paths")
+    whole = hits.where(~F.col("branches")).select(id_col, "path", "start", F.size("windows").alias("n"))
     single = hits.where("branches").select(
         id_col, "path", "start", F.posexplode("windows").alias("place", "window")
     )
-    earliest = single.groupBy("path", "window").agg(F.min(id_col).alias("first"), F.max(id_col).alias("last"))
-    earliest = earliest.where("first < last").select("path", "window", "first")
-    branched = single.join(earliest, ["path", "window"]).where(later)
-    return whole.union(branched.select(id_col, (F.col("start") + F.col("place")), F.lit(1)))
+    several = single.groupBy("path", "window").agg(F.min(id_col).alias("first"), F.max(id_col).alias("last"))
+    several = several.where("first < last").select("path", "window")
+    branched = single.join(several, ["path", "window"])
+    return whole.union(branched.select(id_col, "path", F.col("start") + F.col("place"), F.lit(1)))
+
+
+def read_runs(runs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``runs`` with ``words``, a 128-bit digest of the words that each one covers in its text."""
+    # Stored, so that Spark can broadcast the runs while they are small and leave the texts.
+    wanted = stored(
+        runs.groupBy(id_col).agg(F.collect_list(F.struct("path", "start", "n")).alias("runs")),
+        "nominated-runs",
+    )
+
+    def make():
+        def convert(batch: pa.RecordBatch) -> dict:
+            runs = batch.column(2)
+            fields = [runs.flatten().field(name) for name in ("path", "start", "n")]
+            starts, sizes = (field.to_pylist() for field in fields[1:])
+            counts, digests, at = runs.value_lengths().to_numpy(), [], 0
+            for text, count in zip(batch.column(1).to_pylist(), counts):
+                words = (text or "").encode().split()
+                for start, n in zip(starts[at : at + count], sizes[at : at + count]):
+                    covered = b" ".join(words[start : start + n + WINDOW - 1])
+                    digests.append(hashlib.blake2b(covered, digest_size=16).digest())
+                at += count
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+            return {id_col: ids, **dict(zip(("path", "start", "n"), fields)), "words": digests}
+
+        return convert
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    joined = docs.select(id_col, text_col).join(wanted, id_col)
+    schema = f"`{id_col}` {kind}, path long, start int, n int, words binary"
+    return stored(map_rows(joined, make, schema), "compared-runs")
+
+
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, start, n)``: runs of ``n`` windows that also start in a document of smaller id."""
+
+    def later(runs: DataFrame) -> DataFrame:
+        first = runs.groupBy("words").agg(F.min(id_col).alias("first"), F.max(id_col).alias("last"))
+        first = first.where("first < last").select("words", "first")
+        return runs.join(first, "words").where(F.col(id_col) > F.col("first")).select(id_col, "start", "n")
+
+    runs = read_runs(nominated_runs(docs, id_col, text_col), docs, id_col, text_col)
+    # Different runs under one hash can still share some of their windows.
+    mixed = runs.where("n > 1").groupBy("path").agg(F.min("words").alias("low"), F.max("words").alias("high"))
+    mixed = stored(mixed.where("low <> high").select("path"), "mixed-paths")
+    if mixed.isEmpty():
+        return later(runs)
+    place = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    single = runs.where("n > 1").join(mixed, "path", "left_semi").select(id_col, "path", "start", place.alias("place"))
+    single = single.select(id_col, "path", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("n"))
+    return later(runs).union(later(read_runs(single, docs, id_col, text_col)))
 
 
 def covered_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

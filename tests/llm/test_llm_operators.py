@@ -260,6 +260,22 @@ def test_repeats_equal_a_search_of_all_windows(spark):
     assert repeats.remove_repeats(texts(spark, [])).count() == 0
 
 
+def test_different_words_under_one_hash_are_no_repeat(spark):
+    one = "paper winter paper glass lamp fjord grove paper grove green north river green"
+    other = "garden grove north winter lamp fjord grove paper basin delta lamp stone amber"
+    hashed = lambda text: np.array([xxhash.xxh64_intdigest(w) for w in text.split()], dtype=np.uint64)
+    (path, _, window), (same_path, _, same_window) = (repeats.paths(hashed(t)) for t in (one, other))
+    assert path == same_path and window >> np.uint64(32) == same_window >> np.uint64(32)
+    found = repeats.remove_repeats(texts(spark, [(1, one), (2, other), (3, other), (4, one)])).collect()
+    assert {r.doc_id: r.kept for r in found} == {1: one, 2: other, 3: "", 4: ""}
+    # The windows of these two texts add up to the same hash, but only the first is shared.
+    longer, same_sum = [f"{one} {last}" for last in ("w51691", "w169282")]
+    sums = [paths[2].sum() >> np.uint64(32) for paths in (repeats.paths(hashed(t)) for t in (longer, same_sum))]
+    assert sums[0] == sums[1]
+    found = repeats.remove_repeats(texts(spark, [(1, longer), (2, same_sum)])).collect()
+    assert {r.doc_id: r.kept for r in found} == {1: longer, 2: "w169282"}
+
+
 def test_winnowing_keeps_rightmost_minima(spark):
     rng = random.Random(9)
     rows = [(i, sentence(rng, n)) for i, n in enumerate([0, 1, 7, 8, 9, 40, 200])] + [(10, None), (11, "so " * 30)]
