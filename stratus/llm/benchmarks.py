@@ -56,9 +56,13 @@ def shingles(terms: list[int]) -> set[tuple[int, ...]]:
 
 
 class TermNumbers(dict):
-    """Remembers which term of an index a white-space separated token is."""
+    """Remembers which term of an index a white-space separated token is.
+
+    Tokens without letters and digits are no words, in texts as in items: they are ``NONE``.
+    """
 
     LIMIT = 500_000
+    NONE = -1
 
     def __init__(self, term_of: dict[str, int]):
         super().__init__()
@@ -67,7 +71,8 @@ class TermNumbers(dict):
     def __missing__(self, token: str) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        number = self[token] = self.term_of.get(NOT_LETTERS.sub("", token), len(self.term_of))
+        word = NOT_LETTERS.sub("", token)
+        number = self[token] = self.term_of.get(word, len(self.term_of)) if word else self.NONE
         return number
 
 
@@ -131,6 +136,7 @@ class ItemIndex:
         unknown = len(self.term_of)
         numbers = list(map(known.__getitem__, text.lower().split()))
         terms, found = np.array(numbers, dtype=np.int64), {}
+        terms = terms[terms != known.NONE]
         # Passages overlap by half, so that any item lies whole in one of them.
         half = np.flatnonzero(self.is_pivot[terms]) // max(1, self.longest)
         for start in np.unique(np.concatenate([half, np.maximum(half - 1, 0)])) * self.longest:

@@ -308,6 +308,13 @@ def test_benchmark_leaks(spark):
     assert benchmarks.find_leaks(texts(spark, rows), none).count() == 0
 
 
+def test_lone_punctuation_does_not_hide_a_leak(spark):
+    items = [(1, "If x = 3 and y = 4 , what is x + y ?"), (2, "Which river runs past the old copper mill? The Silver.")]
+    rows = [(1, f"so they ask: {items[0][1]} and go on"), (2, " | ".join(items[1][1].split())), (3, "= + | -")]
+    found = benchmarks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.question_overlap) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_any_pivots_find_every_item_above_the_threshold():
     rng = random.Random(12)
     items = [(i, sentence(rng, 12)) for i in range(100)]
