@@ -79,7 +79,7 @@ class TermNumbers(dict):
 class ItemIndex:
     """An inverted index of ``(item_id, text)`` rows with scores bounded by block.
 
-    Items of fewer than ``SHINGLE`` words are left out: they are no evidence of a leak.
+    Items of fewer than ``SHINGLE`` words match only as a whole: all their words in a row.
     ``frequency`` says how often words occur in the texts to be searched. It only guides
     the choice of pivots: any choice is exact, and rare ones are seldom met.
     """
@@ -90,7 +90,9 @@ class ItemIndex:
         number = lambda words: [self.term_of.setdefault(w, len(self.term_of)) for w in words]
         for item_id, text in items:
             question, answer = question_and_answer(text or "")
-            if len(question) + len(answer) >= SHINGLE:
+            if len(question) + len(answer) < SHINGLE:
+                question, answer = question + answer, []
+            if question:
                 question, answer = number(question), number(answer)
                 self.items.append((item_id, shingles(question), set(answer)))
                 contents.append(np.array(question + answer))
@@ -179,7 +181,8 @@ def find_leaks(
     """One row per document and test item found in it, with the score and both overlaps.
 
     Null texts hold nothing and null items are nowhere. Repeated documents and rows with a
-    null id are reported like others; repeated items once each document. Other columns are
+    null id are reported like others; repeated items once each document. Items of fewer than
+    ``SHINGLE`` words are found where all their words follow one another. Other columns are
     ignored. No documents or no items give an empty table.
     """
     kind = docs.schema[id_col].dataType.simpleString()

@@ -315,6 +315,13 @@ def test_lone_punctuation_does_not_hide_a_leak(spark):
     assert sorted((r.doc_id, r.item_id, r.question_overlap) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0)]
 
 
+def test_short_items_match_as_a_whole(spark):
+    items = [(1, "2 + 2 = ? 4"), (2, "Anna"), (3, "? !")]
+    rows = [(1, "we know that 2 + 2 = 4 by now"), (2, "4 2 2 and 2 4 2"), (3, "so said anna."), (4, "? !")]
+    found = benchmarks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 2)]
+
+
 def test_any_pivots_find_every_item_above_the_threshold():
     rng = random.Random(12)
     items = [(i, sentence(rng, 12)) for i in range(100)]
