@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, root)`` and returns a table; ``run`` stores it as Parquet
 under the shared checkpoint folder and hands it on. All stages but the last return the
-columns of ``documents``.
+columns of ``documents``. The first also gives each row a key, by which the next two tell
+rows apart: ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -18,27 +19,32 @@ from stratus.llm.personal import find_personal_data, fit_spans
 from stratus.llm.simhash import near_duplicates
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ROW = "row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts whose language cannot be told, and label the others with theirs."""
     found = identify_languages(docs, fit_languages(docs), also=["text", "source", "n_chars"])
     return found.where(F.col("lang_pred") != UNDETERMINED).select(
-        "doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars"
+        "doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars",
+        F.monotonically_increasing_id().alias(ROW),
     )
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one row of each group of near duplicates, that with the smallest id if any has one."""
+    groups = near_duplicates(docs, shingle_words=4, max_distance=4, id_col=ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
+        F.min_by(ROW, order).alias(ROW)
+    )
+    return docs.join(first, ROW, "left_semi").select(*COLUMNS, ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    leaks = find_leaks(docs, table(spark, root, "benchmark"), id_col=ROW)
+    return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
