@@ -23,9 +23,14 @@ ROW = "row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts whose language cannot be told, and label the others with theirs."""
-    found = identify_languages(docs, fit_languages(docs), also=["text", "source", "n_chars"])
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+    """Drop texts whose language cannot be told, and label the others with theirs.
+
+    If no document is labelled, no language can be learnt: all texts with letters stay, as ``und``.
+    """
+    model = fit_languages(docs)
+    found = identify_languages(docs, model, also=["text", "source", "n_chars"])
+    kept = F.col("lang_pred") != UNDETERMINED if model.languages else F.col("text").rlike(r"\p{L}")
+    return found.where(kept).select(
         "doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars",
         F.monotonically_increasing_id().alias(ROW),
     )

@@ -37,3 +37,9 @@ def test_rows_are_told_apart_without_their_ids(spark, scratch):
     ])
     kept = sorted([(None, clean), (3, copied), (None, twice), (5, shared)], key=str)
     assert through(spark, docs, scratch, 3) == kept
+
+
+def test_unlabelled_texts_are_kept(spark, scratch):
+    rows = [(1, "a river and a stone"), (2, None), (3, "12 + 30"), (4, "Ελλάδα"), (5, "")]
+    found = through(spark, documents(spark, rows, lang=None), scratch, 1)
+    assert found == [(1, "a river and a stone"), (4, "Ελλάδα")]
