@@ -216,15 +216,16 @@ def surrogate_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 def arrival_order_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries that arrived after files of a later batch had already arrived.
 
-    The manifest has one row per delivered file; the batches seen strictly before each
-    arrival are gathered by a window over arrival time (a set of at most the number of
-    batches)."""
+    The earliest arrival of each batch decides; these (one per batch) go to every delivery."""
     d = deliveries(spark, root)
-    t = F.unix_micros(F.col("delivered_at"))
-    w = Window.orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    seen = d.withColumn("__seen", F.collect_set("dt").over(w))
-    later = F.size(F.filter(F.col("__seen"), lambda x: x > F.col("dt")))
-    out = seen.withColumn("later_batches_before", later.cast("bigint"))
+    arrivals = d.groupBy("dt").agg(F.min("delivered_at").alias("first"))
+    arrivals = arrivals.agg(F.collect_list(F.struct("dt", "first")).alias("__arrivals"))
+    before = F.filter(
+        "__arrivals", lambda x: (x["dt"] > F.col("dt")) & (x["first"] < F.col("delivered_at"))
+    )
+    out = d.crossJoin(F.broadcast(arrivals)).withColumn(
+        "later_batches_before", F.size(before).cast("bigint")
+    )
     return out.where(F.col("later_batches_before") > 0).select(
         "delivery_id", "file_name", "dt", "feed", "delivered_at", "later_batches_before"
     )

@@ -7,7 +7,7 @@ from helpers import frame, obs_row
 from pyspark.sql import functions as F
 
 from stratus.operators.means import exact_mean, with_zero_filled_mean
-from stratus.plans import audits
+from stratus.plans import audits, reports
 from stratus.plans.cleansing import cleanse
 from stratus.sources.store import REPORT_CSV_SCHEMA, read_report_csv, write_report_csv
 from stratus.streaming.aggregates import missing_hour_gaps
@@ -55,3 +55,14 @@ def test_gaps_do_not_depend_on_the_time_zone(spark):
         assert [r.hours for r in missing_hour_gaps(df).collect()] == [5]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_arrival_order_needs_no_window_over_all_deliveries(spark, scratch):
+    day = lambda n: dt.datetime(2024, 5, n)
+    rows = [(1, "20240101", 3), (2, "20240201", 2), (3, "20240301", 1), (4, "20240301", 4), (5, "20240101", 1)]
+    rows = [(i, f"{i}.csv", batch, "typed", day(n)) for i, batch, n in rows]
+    schema = "delivery_id long, file_name string, dt string, feed string, delivered_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/deliveries.parquet")
+    found = reports.arrival_order_anomalies(spark, scratch)
+    assert {r.delivery_id: r.later_batches_before for r in found.collect()} == {1: 2, 2: 1}
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
