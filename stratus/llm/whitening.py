@@ -145,7 +145,7 @@ def identity_error(df: DataFrame, vector: str, model: Whitening) -> float:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The leading whitened coordinates of all embeddings, whose entries are first rounded
     down to whole 256ths. ``deviation`` is the squared distance from the mean times the
-    squared number of different vectors, null where it exceeds 64 bits."""
+    squared number of different vectors, null where 64 bits do not suffice for it."""
     embeddings = table(spark, root, "embeddings").where(is_finite_vector("embedding"))
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long"))
     embeddings = embeddings.select("vec_id", steps.alias("steps"))
@@ -158,15 +158,13 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     error = identity_error(embeddings, "steps", model)
 
-    sums = F.array(*[F.lit(int(s)) for s in model.sums])
-    total = lambda products: F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b)
-    exact = lambda column: column.cast("decimal(38,0)")
-    n = F.lit(model.rows)
-    squares = total(F.transform("steps", lambda x: x * x))
-    products = total(F.zip_with("steps", sums, lambda x, s: x * s))
-    constant = F.lit(str(sum(int(s) ** 2 for s in model.sums)))
-    deviation = exact(exact(n * n) * squares) - exact(exact(2 * n) * products) + exact(constant)
-    rows = embeddings.withColumn("deviation", deviation.try_cast("long"))
+    n = F.lit(model.rows).cast("long")
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in model.sums])
+    distances = F.zip_with("steps", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(
+        distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d))
+    )
+    rows = embeddings.withColumn("deviation", deviation)
     rows = whiten(rows, "steps", model, also=["vec_id", "deviation"])
     explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
     return rows.select(
@@ -174,7 +172,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     ).select(
         "vec_id",
         (F.col("position") + 1).alias("component"),
-        n.cast("long").alias("n"),
+        n.alias("n"),
         "deviation",
         "whitened",
         explained[F.col("position")].alias("explained"),
