@@ -10,6 +10,7 @@ from stratus.functions.scalar import (
     map_to_json,
     natural_key,
     observation_date,
+    plain_name,
     strict_hour_label,
     strip_code_suffix,
     surrogate_key,
@@ -25,6 +26,7 @@ __all__ = [
     "map_to_json",
     "natural_key",
     "observation_date",
+    "plain_name",
     "strict_hour_label",
     "strip_code_suffix",
     "surrogate_key",

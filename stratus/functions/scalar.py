@@ -125,3 +125,9 @@ def map_to_json(m: Column | str) -> Column:
     """A string-keyed map as JSON text with its keys in ascending order."""
     m = _col(m)
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(m))))
+
+
+def plain_name(name: Column | str) -> Column:
+    """A name in upper case without white space around it, so that spellings compare equal."""
+    name = F.col(name) if isinstance(name, str) else name
+    return F.upper(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))

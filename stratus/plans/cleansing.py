@@ -103,7 +103,9 @@ def cleanse_observations(spark, root: str) -> DataFrame:
 
 # --- Reference statements (DuckDB dialect) -------------------------------------------
 
-CURRENT_TYPED_ROWS_SQL = """
+def current_typed_rows_sql(deliveries: str = "deliveries") -> str:
+    """Reference statement of the current typed rows by a manifest (a relation or subquery)."""
+    return f"""
 SELECT o.delivery_id, o.line_no, d.dt, d.file_name,
        o.ForecastSiteCode, o.ObservationTime, o.ObservationDate, o.WindDirection, o.WindSpeed,
        o.WindGust, o.Visibility, o.ScreenTemperature, o.Pressure, o.SignificantWeatherCode,
@@ -113,12 +115,15 @@ JOIN (
     SELECT delivery_id, dt, file_name FROM (
         SELECT *, row_number() OVER (PARTITION BY file_name
                                      ORDER BY delivered_at DESC, delivery_id DESC) AS rn
-        FROM deliveries WHERE feed = 'typed')
+        FROM {deliveries} WHERE feed = 'typed')
     WHERE rn = 1
 ) d ON o.delivery_id = d.delivery_id
 """
 
 
+CURRENT_TYPED_ROWS_SQL = current_typed_rows_sql()
+
+
 def cleanse_sql(source: str, batch: str, order: str) -> str:
     """Reference statement of steps 1-6 over ``source`` (a relation or subquery), with
     ``batch`` the batch column and ``order`` the tie-break within an hour. Adds

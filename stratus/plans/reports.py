@@ -19,6 +19,7 @@ from stratus.functions import (
     event_time,
     natural_key,
     observation_date,
+    plain_name,
     strip_code_suffix,
     surrogate_key,
 )
@@ -184,7 +185,7 @@ def region_country_variants(spark: SparkSession, root: str) -> DataFrame:
         F.col("Region").isNotNull() & F.col("Country").isNotNull()
     )
     pairs = obs.groupBy("Region", "Country").agg(F.count(F.lit(1)).alias("rows"))
-    normalized = F.upper(F.regexp_replace(F.col("Country"), r"(?U)^\s+|\s+$", ""))
+    normalized = plain_name("Country")
     w = Window.partitionBy("Region")
     return pairs.select(
         "Region",

@@ -380,7 +380,9 @@ SELECT top.Region, top.Country, top.ObservationDate, top.avg_temp, top.Temperatu
 FROM top LEFT JOIN site ON site.site_id = top.fk_site_id
 """
 
-STORED_FACT_SQL = f"""
+def stored_fact_sql(current_rows: str) -> str:
+    """Reference statement of the stored fact, each ``dt`` of ``current_rows`` a batch."""
+    return f"""
 SELECT dt, delivery_id, line_no,
        CAST(left(ObservationDate, 10) AS DATE) AS ObservationDate,
        printf('%02d:00', ObservationTime) AS ObservationTime,
@@ -388,9 +390,12 @@ SELECT dt, delivery_id, line_no,
        Pressure, SignificantWeatherCode,
        {_key_sql("Region || country_filled")} AS fk_location_id,
        {_key_sql("CAST(ForecastSiteCode AS VARCHAR)")} AS fk_site_id
-FROM ({cleanse_sql(f"({CURRENT_TYPED_ROWS_SQL})", "dt", "delivery_id, line_no")})
+FROM ({cleanse_sql(f"({current_rows})", "dt", "delivery_id, line_no")})
 """
 
+
+STORED_FACT_SQL = stored_fact_sql(CURRENT_TYPED_ROWS_SQL)
+
 FACT_ROWS_FOR_MARCH_SQL = f"""
 SELECT * FROM ({STORED_FACT_SQL})
 WHERE ObservationDate BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'

@@ -1,13 +1,14 @@
 """Parquet sinks of the star schema: append-only upserts and new partitions.
 
 Plain Parquet folders have no transactions, so no sink changes what is stored: upserts add
-only rows not yet there, and partitions are added under new names. A job interrupted part
+only rows not yet there, and partitions are added under new names. Only old versions of
+partitions are removed. A job interrupted part
 way is recovered by running it again. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,28 @@ def append_partitions(
     rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def remove_versions(
+    spark: SparkSession, path: str, readable: Collection[tuple[str, str]], own: Collection[str]
+) -> list[str]:
+    """Remove the folders ``dt=.../version=...`` of the table at ``path`` that are not ``readable``.
+
+    Only versions named in ``own``, which the caller has made, are removed. Returns the others."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    left = []
+    for status in fs.globStatus(hadoop.Path(f"{path}/dt=*/version=*")) or []:
+        folder = status.getPath()
+        batch = folder.getParent().getName().removeprefix("dt=")
+        version = folder.getName().removeprefix("version=")
+        if (batch, version) in readable:
+            continue
+        if version in own:
+            fs.delete(folder, True)
+        else:
+            left.append(folder.toString())
+    return left
+
+
 REPORT_CSV_SCHEMA = T.StructType(
     [
         T.StructField("ObservationDate", T.DateType(), True),
