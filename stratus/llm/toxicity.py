@@ -4,12 +4,18 @@ Unlabelled texts hold toxic ones too, so they cannot serve as clean examples. Th
 non-negative positive-unlabelled risk takes the toxic share out again: with prior p, the
 risk on clean text is the unlabelled risk less p times the toxic texts' risk of being
 called clean, and a batch in which that falls below zero is unlearnt instead of fitted.
+
+Only words of confirmed toxic texts can speak for toxicity, so those few texts are read first.
+All other texts are then reduced to these words where they are stored, and every task trains a
+classifier on its share of them. The result is the mean of these linear classifiers.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +23,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.frames import map_rows, table
+from stratus.llm.frames import map_rows, stored, table
 from stratus.llm.language import fold
 
-# Bounds of the fit (expected numbers of documents; most frequent words first).
+# Expected number of labelled toxic documents that are used, if there are more.
 TOXIC_DOCUMENTS = 5_000
-UNLABELLED_DOCUMENTS = 15_000
-VOCABULARY = 5_000
+# Unlabelled documents that one classifier is trained on.
+UNLABELLED_AT_A_TIME = 15_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str | None) -> set[str]:
+    return set(WORD.findall((text or "").lower()))
+
+
 @dataclass
 class ToxicityModel:
     """A logistic model over the presence of words."""
@@ -35,7 +45,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        known = self.weights.keys() & set(WORD.findall((text or "").lower()))
+        known = self.weights.keys() & words_of(text)
         z = self.bias + math.fsum(self.weights[word] for word in known)
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
 
@@ -53,27 +63,21 @@ def _packed(examples: list[np.ndarray], bias: int) -> tuple[np.ndarray, np.ndarr
 def fit_positive_unlabelled(
     toxic: list[np.ndarray],
     unlabelled: list[np.ndarray],
-    features: int,
+    scale: np.ndarray,
     prior: float,
     epochs: int = 40,
     batches: int = 8,
     rate: float = 0.05,
-    decay: float = 3e-4,
-    smoothing: float = 0.05,
+    decay: float = 1e-4,
     seed: int = 7,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier; each example lists its features' numbers.
 
-    Minimises the non-negative risk with logistic loss by Adam. A feature counts by the log
-    ratio of its (smoothed) shares among toxic and unlabelled examples, so that words which
-    do not set the two apart cannot gather weight; ``decay`` shrinks the weights.
+    Minimises the non-negative risk with logistic loss by Adam. ``scale`` says how strongly each
+    feature counts, so that those which do not set the two apart cannot gather weight; ``decay``
+    shrinks the weights.
     """
-
-    def share(examples):
-        return np.bincount(np.concatenate(examples), minlength=features) / len(examples)
-
-    scale = np.abs(np.log((share(toxic) + smoothing) / (share(unlabelled) + smoothing)))
-    scale = np.append(scale, 1.0)  # the last feature is the bias
+    features, scale = len(scale), np.append(scale, 1.0)  # the last feature is the bias
     rng, step = np.random.default_rng(seed), 0
     w, m, v = (np.zeros(features + 1) for _ in range(3))
     w[-1] = np.log(prior / (1 - prior)) if prior < 1 else 1.0
@@ -106,6 +110,44 @@ def fit_positive_unlabelled(
     return (w * scale)[:-1], float(w[-1])
 
 
+def evidence(toxic: np.ndarray, texts: np.ndarray, toxic_texts: int, all_texts: int) -> np.ndarray:
+    """How far the numbers of toxic and of all texts that hold a word are from the same shares.
+
+    It is the logarithm of found to expected toxic texts. Two are added to both, and one found text
+    is not counted, so that chance matches of rare words weigh little."""
+    return np.abs(np.log((toxic + 1) / (toxic_texts * texts / max(1, all_texts) + 2)))
+
+
+def _trained(examples: DataFrame, toxic: list[np.ndarray], scale: np.ndarray, prior: float) -> DataFrame:
+    """The weights of the classifiers that the tasks train, times their numbers of texts.
+
+    Feature -1 is the bias."""
+    shared = examples.sparkSession.sparkContext.broadcast((toxic, scale))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, scale = shared.value
+        waiting: list[np.ndarray] = []
+
+        def train() -> pa.RecordBatch:
+            weights, bias = fit_positive_unlabelled(toxic, waiting, scale, prior)
+            feature = np.append(np.flatnonzero(np.abs(weights) > 1e-4), -1)
+            weight = np.append(weights, bias)[feature] * len(waiting)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(feature, pa.int32()), pa.array(weight)], names=["feature", "weight"]
+            )
+
+        for batch in batches:
+            for features in batch.column(0).to_pylist():
+                waiting.append(np.frombuffer(features, dtype="<i4"))
+                if len(waiting) == UNLABELLED_AT_A_TIME:
+                    yield train()
+                    waiting.clear()
+        if waiting:
+            yield train()
+
+    return examples.select("features").mapInArrow(run, "feature int, weight double")
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -113,11 +155,11 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the texts of ``docs`` that ``labels`` marks 1, against all other texts.
+    """Learn from the texts of ``docs`` that ``labels`` marks 1, against all texts.
 
     The toxic share is that of the labelled rows. At most about ``TOXIC_DOCUMENTS`` toxic
-    and ``UNLABELLED_DOCUMENTS`` other documents are used, picked by a hash of their id.
-    Null ids, texts and labels are not used. Without toxic rows every text scores 0.
+    documents are used, picked by a hash of their id, and every document as an unlabelled one.
+    Null ids and labels are not used. Without toxic rows every text scores 0.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     labels = labels.where("id is not null and label is not null").groupBy("id").agg(
@@ -126,48 +168,56 @@ def fit_toxicity(
     labelled, positive = labels.agg(F.count("*"), F.sum(F.col("label").cast("long"))).first()
     if not positive:
         return ToxicityModel({}, -500.0)
+    share = math.ceil(min(1.0, TOXIC_DOCUMENTS / positive) * 1_000_000)
+    picked = labels.where("label = 1").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = texts.where("id is not null and text is not null")
-    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
 
-    def picked(wanted: int, total: int):
-        return place < math.ceil(min(1.0, wanted / max(1, total)) * 1_000_000)
+    def distinct_words():
+        return lambda batch: {"words": [sorted(words_of(t)) for t in batch.column("text").to_pylist()]}
 
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    toxic = texts.where(picked(TOXIC_DOCUMENTS, positive)).join(
-        labels.where("label = 1"), "id", "left_semi"
-    )
-    others = texts.where(picked(UNLABELLED_DOCUMENTS, texts.count()))
-    sample = toxic.select(words.alias("words"), F.lit(1).alias("toxic")).union(
-        others.select(words.alias("words"), F.lit(0).alias("toxic"))
-    )
-    vocabulary = [
-        row["word"]
-        for row in sample.select(F.explode("words").alias("word")).where("word <> ''")
-        .groupBy("word").count().where("count >= 5")
-        .orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    ]
-    position = sample.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary)})
+    toxic_texts = texts.join(F.broadcast(picked.select("id")), "id", "left_semi")
+    toxic_words = [row["words"] for row in map_rows(toxic_texts, distinct_words, "words array<string>").collect()]
+    toxic_counts = Counter(word for words in toxic_words for word in words)
+    # A word of a single toxic text says nothing about others.
+    vocabulary = sorted(word for word, count in toxic_counts.items() if count > 1)
+    number = {word: i for i, word in enumerate(vocabulary)}
+    if not vocabulary:
+        return ToxicityModel({}, -500.0)
+    shared = docs.sparkSession.sparkContext.broadcast(number)  # bounded by TOXIC_DOCUMENTS
 
-    def make():
-        number = position.value
+    def known_words():
+        number = shared.value
 
         def convert(batch: pa.RecordBatch) -> dict:
-            rows = batch.column(0).to_pylist()
-            found = [[number[w] for w in row if w in number] for row in rows]
-            return {"features": [np.array(f, dtype="<i4").tobytes() for f in found], "toxic": batch.column(1)}
+            known = ([number[w] for w in number.keys() & words_of(t)] for t in batch.column("text").to_pylist())
+            return {"features": [np.array(sorted(k), dtype="<i4").tobytes() for k in known]}
 
         return convert
 
-    examples = map_rows(sample, make, "features binary, toxic int").collect()
-    as_numbers = lambda kind: [np.frombuffer(r[0], dtype="<i4") for r in examples if r[1] == kind]
-    toxic_examples, other_examples = as_numbers(1), as_numbers(0)
-    if not toxic_examples or not other_examples:
-        return ToxicityModel({}, -500.0)
-    weights, bias = fit_positive_unlabelled(
-        toxic_examples, other_examples, len(vocabulary), prior=positive / labelled
+    examples = stored(map_rows(texts.select("text"), known_words, "features binary"), "known-words")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(vocabulary) + 1, dtype=np.int64)  # the last: all texts
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<i4")
+            total += np.append(np.bincount(found, minlength=len(vocabulary)), batch.num_rows)
+        feature = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(feature, pa.int32()), pa.array(total[feature])], names=["feature", "texts"]
+        )
+
+    counts = np.zeros(len(vocabulary) + 1)
+    counted = examples.mapInArrow(count, "feature int, texts bigint").groupBy("feature").agg(F.sum("texts"))
+    for feature, texts_with_it in counted.collect():
+        counts[feature] = texts_with_it
+    scale = evidence(
+        np.array([toxic_counts[word] for word in vocabulary]), counts[:-1], len(toxic_words), counts[-1]
     )
-    return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weights) if abs(x) > 1e-4}, bias)
+    toxic = [np.array([number[w] for w in words if w in number], dtype=np.int32) for words in toxic_words]
+    trained = _trained(examples, toxic, scale, positive / labelled).groupBy("feature").agg(F.sum("weight"))
+    weights = {feature: total / counts[-1] for feature, total in trained.collect()}
+    bias = weights.pop(-1)
+    return ToxicityModel({vocabulary[feature]: weight for feature, weight in weights.items()}, bias)
 
 
 def score_toxicity(
@@ -178,7 +228,7 @@ def score_toxicity(
     Null texts score as empty ones. Repeated rows and null ids stay; other columns are
     ignored; an empty table gives an empty table.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by VOCABULARY
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by TOXIC_DOCUMENTS
 
     def make():
         model = shared.value

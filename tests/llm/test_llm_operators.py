@@ -168,6 +168,10 @@ def test_toxicity_learns_from_unlabelled_text(spark):
     right = [(r.score >= 0.5) == (r.doc_id % 5 == 0) for r in held_out]
     assert sum(right) / len(right) > 0.95
     assert 0 <= model.score(None) < 0.5
+    # A rare insult counts as well as a frequent one.
+    rare = texts(spark, rows + [(1000 + i, sentence(rng, 30) + " knave") for i in range(8)])
+    more = labels.union(spark.createDataFrame([(1000 + i, 1) for i in range(6)], "doc_id long, toxic int"))
+    assert toxicity.fit_toxicity(rare, more).weights["knave"] > 1
     none = toxicity.fit_toxicity(docs, labels.where("toxic = 0"))
     assert none.score("wretch") < 0.01
 
