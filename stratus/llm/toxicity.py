@@ -85,7 +85,8 @@ def fit_positive_unlabelled(
     def gradient(part, slope):
         return np.bincount(part[0], slope[part[1]], minlength=features + 1)
 
-    for _ in range(epochs):
+    mean = np.zeros(features + 1)  # over the second half, since the risk's correction makes steps uneven
+    for epoch in range(epochs):
         toxic_order, other_order = rng.permutation(len(toxic)), rng.permutation(len(unlabelled))
         for p_ids, u_ids in zip(
             np.array_split(toxic_order, batches), np.array_split(other_order, batches)
@@ -107,7 +108,9 @@ def fit_positive_unlabelled(
             step += 1
             m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
             w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return (w * scale)[:-1], float(w[-1])
+        if epoch >= epochs // 2:
+            mean += w / (epochs - epochs // 2)
+    return (mean * scale)[:-1], float(mean[-1])
 
 
 def evidence(toxic: np.ndarray, texts: np.ndarray, toxic_texts: int, all_texts: int) -> np.ndarray:
