@@ -1,22 +1,21 @@
 """Replays of the typed deliveries in arrival order, computed as set-based Spark jobs.
 
 Rather than loading deliveries one by one, each replay derives every intermediate state
-at once: a dimension row is added at the first step whose delivery holds it, and a batch
-state (a batch's current files after some arrival) is one more batch key for the
-cleansing, so all states are cleansed and aggregated in one job. Per-step figures then
-come from small per-state tables over the manifest.
+at once. A dimension row is added at the first step whose delivery holds it. For the report,
+a site's rows of a batch are cleansed again only for the arrivals that change them, so files of
+different sites are each cleansed once however many others arrive. Only the country that fills
+blanks depends on the whole batch: it is looked up for each state in small summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.plans.audits import typed_delivery_steps
-from stratus.plans.cleansing import cleanse_core
-from stratus.functions import strip_code_suffix
-from stratus.plans.star import aggregate_from_core
-from stratus.schemas import OBSERVATION_COLUMNS
+from stratus.functions import natural_key, strip_code_suffix
+from stratus.operators import sized_lookup
+from stratus.plans.cleansing import DATE, SITE, cleanse_core
 from stratus.session import checkpoint_root
 from stratus.sources.tables import deliveries, observations
 
@@ -53,43 +52,109 @@ def replay_dimension_growth(spark: SparkSession, root: str) -> DataFrame:
     return out.select("step", "delivery_id", "geo_added", "site_added", "geo_total", "site_total")
 
 
-def batch_states(manifest: DataFrame) -> DataFrame:
-    """For every typed delivery ``d`` and every later arrival ``s`` of the same batch
-    while ``d`` is still the latest delivery of its file: one row ``(state, delivery_id)``.
-    A state is named by the step of the arrival that created it."""
+def current_spans(manifest: DataFrame) -> DataFrame:
+    """Typed deliveries with the steps at which their batch is loaded (``loads``), the one of their
+    own arrival (``step``) and the first without them (``ended``; null if they stay current)."""
     steps = typed_delivery_steps(manifest).select("delivery_id", "file_name", "dt", "step")
-    w = Window.partitionBy("file_name").orderBy("step")
-    steps = steps.withColumn("__superseded_at", F.lead("step").over(w))
-    batch_steps = steps.groupBy("dt").agg(F.collect_list("step").alias("__batch_steps"))
-    joined = steps.join(batch_steps, "dt", "inner")
-    in_range = F.filter(
-        F.col("__batch_steps"),
-        lambda s: (s >= F.col("step"))
-        & (F.col("__superseded_at").isNull() | (s < F.col("__superseded_at"))),
+    successor = F.lead("step").over(Window.partitionBy("file_name").orderBy("step"))
+    loads = steps.groupBy("dt").agg(F.sort_array(F.collect_list("step")).alias("loads"))
+    later = F.filter("loads", lambda load: load >= F.col("successor"))
+    return (
+        steps.withColumn("successor", successor).join(loads, "dt")
+        .withColumn("ended", F.array_min(later))
+        .select("delivery_id", "dt", "loads", "step", "ended")
+    )
+
+
+def _between(steps: str, first: str, ended: str) -> Column:
+    """The ``steps`` from ``first`` until before ``ended``, or all later ones if that is null."""
+    return F.filter(
+        steps, lambda s: (s >= F.col(first)) & (F.col(ended).isNull() | (s < F.col(ended)))
+    )
+
+
+def site_states(spans: DataFrame, observations: DataFrame) -> DataFrame:
+    """For every state of a site's rows in a batch, the deliveries it consists of.
+
+    A state begins with the arrival ``state`` of a file that has or had rows of the site, and
+    ends before the next such arrival, ``until``."""
+    held = observations.select("delivery_id", SITE).distinct().join(spans, "delivery_id")
+    changes = held.select("dt", SITE, F.explode(F.array("step", "ended")).alias("state"))
+    changes = changes.where("state is not null").distinct()
+    following = F.lead("state").over(Window.partitionBy("dt", SITE).orderBy("state"))
+    current = (F.col("step") <= F.col("state")) & (F.col("ended").isNull() | (F.col("state") < F.col("ended")))
+    return (
+        changes.withColumn("until", following).join(held, ["dt", SITE]).where(current)
+        .select("delivery_id", SITE, "dt", "state", "until")
+    )
+
+
+def countries_by_state(spans: DataFrame, observations: DataFrame) -> DataFrame:
+    """After each load of a batch, the country that fills blanks, by region."""
+    counts = observations.where("Region is not null and Country is not null").groupBy(
+        "delivery_id", "Region", "Country"
+    ).count()
+    current = spans.select("delivery_id", F.explode(_between("loads", "step", "ended")).alias("load"))
+    counts = counts.join(current, "delivery_id").groupBy("load", "Region", "Country").agg(
+        F.sum("count").alias("n")
+    )
+    modes = counts.groupBy("load", "Region").agg(
+        F.min_by("Country", F.struct(-F.col("n"), "Country")).alias("mode")
+    )
+    return modes.groupBy("load").agg(
+        F.map_from_entries(F.collect_list(F.struct("Region", "mode"))).alias("countries")
     )
-    return joined.select("delivery_id", "dt", F.explode(in_range).alias("state"))
 
 
 def replay_report_after_each_delivery(spark: SparkSession, root: str) -> DataFrame:
     """After each typed delivery (arrival order), the stored aggregate's row count, its
     greatest daytime mean and how many rows share it."""
-    manifest = deliveries(spark, root)
+    manifest, rows = deliveries(spark, root), observations(spark, root)
     steps = typed_delivery_steps(manifest).select("delivery_id", "dt", "step")
-    members = batch_states(manifest)
-    rows = observations(spark, root).join(members, "delivery_id", "inner").select(
-        "state", "dt", "delivery_id", "line_no", *OBSERVATION_COLUMNS
+    spans = current_spans(manifest)
+    changed = rows.join(sized_lookup(site_states(spans, rows)), ["delivery_id", SITE])
+    core = cleanse_core(changed, ["dt", "state"], ["delivery_id", "line_no"], impute_country=False)
+    # Site-days with the same mean and the same places are alike in every later state.
+    place = F.struct("Region", "Country")
+    days = (
+        core.where("day_night = 'D' and avg_temp is not null and Region is not null")
+        .groupBy("dt", "state", "until", SITE, DATE)
+        .agg(F.max("avg_temp").alias("avg_temp"), F.sort_array(F.collect_set(place)).alias("places"))
+        .groupBy("dt", "state", "until", "places", "avg_temp").agg(F.count(F.lit(1)).alias("days"))
+        .groupBy("dt", "state", "until", "places").agg(
+            F.sum("days").alias("days"),
+            F.max("avg_temp").alias("mx"),
+            F.max_by("days", "avg_temp").alias("top_days"),
+        )
+    )
+    loads = spans.select("dt", "loads").distinct()
+    locations = F.array_distinct(
+        F.transform(
+            "places",
+            lambda p: natural_key(
+                p["Region"], F.coalesce(p["Country"], F.try_element_at("countries", p["Region"]))
+            ),
+        )
     )
-    core = cleanse_core(rows, ["state"], ["delivery_id", "line_no"])
-    # The per-state aggregate feeds four branches below; materialise it once so the
-    # observations are cleansed once (it holds one row per state and site-day).
     checkpoint_root(spark)
-    agg = aggregate_from_core(core, ["state"], ["delivery_id", "line_no"]).checkpoint(eager=True)
-    per_state = agg.groupBy("state").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("avg_temp").alias("mx")
+    found = (
+        days.join(loads, "dt").withColumn("load", F.explode(_between("loads", "state", "until")))
+        .join(countries_by_state(spans, rows), "load", "left")
+        .withColumn("locations", F.size(F.array_compact(locations)))
+        .where("locations > 0")
+        .select(
+            F.col("load").alias("state"),
+            (F.col("days") * F.col("locations")).alias("rows"),
+            "mx",
+            (F.col("top_days") * F.col("locations")).alias("top"),
+        )
+        .checkpoint(eager=True)
     )
-    at_max = agg.join(per_state, "state").where(F.col("avg_temp") == F.col("mx")).groupBy(
+    per_state = found.groupBy("state").agg(F.sum("rows").alias("rows"), F.max("mx").alias("highest"))
+    at_max = found.join(per_state.select("state", "highest"), "state").where("mx = highest").groupBy(
         "state"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    ).agg(F.sum("top").alias("cnt"))
+    per_state = per_state.withColumnRenamed("highest", "mx")
     states = steps.select(F.col("step").alias("state"), "dt")
     metrics = (
         states.join(per_state, "state", "left")

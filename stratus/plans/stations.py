@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import clean_reading, observation_date
 from stratus.operators import attach_foreign_key, sized_lookup
+from stratus.operators.means import usable
 from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP
 from stratus.plans.star import final_dimensions
 from stratus.schemas import OBSERVATION_COLUMNS
@@ -35,7 +36,7 @@ def hourly_series(rows: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01").cast("date")
     hour_no = F.date_diff(observation_date(DATE), epoch) * 24 + F.col(HOUR)
     hourly = (
-        rows.select(SITE, hour_no.alias("at"), clean_reading(TEMP).alias("reading"))
+        rows.select(SITE, hour_no.alias("at"), usable(clean_reading(TEMP)).alias("reading"))
         .where("at is not null and reading is not null")
         .groupBy(SITE, "at").agg(F.count("*").alias("readings"), F.avg("reading").alias("mean"))
     )
@@ -68,7 +69,7 @@ def region_bias(rows: DataFrame) -> DataFrame:
     reduced before it is shuffled."""
     hour = ["Region", DATE, HOUR]
     counted = (
-        rows.select(*hour, SITE, clean_reading(TEMP).alias("reading"))
+        rows.select(*hour, SITE, usable(clean_reading(TEMP)).alias("reading"))
         .where(F.col("Region").isNotNull() & F.col("reading").isNotNull())
         .groupBy(*hour, SITE, "reading").agg(F.count("*").alias("n"))
     )
@@ -80,8 +81,8 @@ def region_bias(rows: DataFrame) -> DataFrame:
         )
         .where("several").drop("several")
     )
-    exact = lambda c: F.col(c).cast("decimal(20,6)")
-    difference = ((exact("reading") - exact("norm")) * F.col("n")).cast("decimal(28,6)")
+    exact = lambda c: F.col(c).cast("decimal(38,6)")
+    difference = ((exact("reading") - exact("norm")) * F.col("n")).cast("decimal(38,6)")
     return (
         counted.join(norms, hour)
         .groupBy(SITE, F.left(DATE, F.lit(7)).alias("month"))

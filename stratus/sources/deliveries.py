@@ -30,9 +30,3 @@ def current_typed_rows(observations: DataFrame, deliveries: DataFrame) -> DataFr
     cur = current_deliveries(deliveries, "typed").select("delivery_id", "dt", "file_name")
     rows = observations.join(cur, "delivery_id", "inner")
     return rows.select("delivery_id", "line_no", "dt", "file_name", *OBSERVATION_COLUMNS)
-
-
-def rows_with_delivery(rows: DataFrame, deliveries: DataFrame, *cols: str) -> DataFrame:
-    """Rows joined to their manifest entry (inner: unknown deliveries are left out)."""
-    manifest = deliveries.select("delivery_id", *cols)
-    return rows.join(manifest, "delivery_id", "inner")

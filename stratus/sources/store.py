@@ -8,6 +8,7 @@ way is recovered by running it again. One writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ REPORT_CSV_SCHEMA = T.StructType(
 )
 
 # Standard CSV quoting: a double quote inside a quoted field is written twice. White space is
-# kept as it is, and a null differs from an empty text.
+# kept as it is. A null leaves the field empty, an empty text is written as two quotes.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -117,7 +118,6 @@ _CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": r"\N",
 }
 
 
@@ -137,6 +137,9 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(REPORT_CSV_SCHEMA)
         .options(**_CSV_OPTIONS)
+        .option("multiLine", "true")
+        # What stands for an empty field while reading; any text in the file must differ from it.
+        .option("nullValue", uuid.uuid4().hex)
         .option("mode", "FAILFAST")
         .csv(path)
     )

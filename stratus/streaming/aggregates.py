@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions import clean_reading, event_time
+from stratus.operators.means import exact_mean
 from stratus.schemas import OBSERVATIONS_TABLE_SCHEMA
 from stratus.sources.tables import deliveries
 from stratus.streaming.common import (
     new_run_folder,
     read_batches,
-    read_latest_versions,
+    read_upserted,
     run_available,
     table_stream,
+    upserting,
     write_batch,
 )
 
@@ -42,6 +44,8 @@ DAILY_STATS_SCHEMA = T.StructType(
     ]
 )
 
+STATS_KEY = ["ForecastSiteCode", "ObservationDate"]
+
 GAP_HOURS_SCHEMA = T.StructType(
     [
         T.StructField("ForecastSiteCode", T.IntegerType(), True),
@@ -70,10 +74,9 @@ def stream_latest_reading_per_hour(spark: SparkSession, root: str) -> DataFrame:
     out, checkpoint = new_run_folder(spark, "latest-reading")
     rows = table_stream(spark, root, "observations", OBSERVATIONS_TABLE_SCHEMA)
     updates = latest_reading_updates(rows, deliveries(spark, root))
-    run_available(
-        updates, lambda df, i: write_batch(df, f"{out}/updates", i), checkpoint, "update"
-    )
-    return read_latest_versions(spark, f"{out}/updates", LATEST_READING_SCHEMA, READING_KEY)
+    table = f"{out}/readings", LATEST_READING_SCHEMA, READING_KEY
+    run_available(updates, upserting(*table), checkpoint, "update")
+    return read_upserted(spark, *table)
 
 
 def daily_stats_updates(rows: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def daily_stats_updates(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy("ForecastSiteCode", "ObservationDate").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(r).alias("readings"),
-        F.sum(r.cast(T.DecimalType(18, 3))).alias("__sum"),
+        exact_mean(r).alias("mean_temp"),
         F.max(r).alias("max_temp"),
     )
     return agg.select(
@@ -91,9 +94,7 @@ def daily_stats_updates(rows: DataFrame) -> DataFrame:
         "ObservationDate",
         "rows",
         "readings",
-        F.when(F.col("readings") > 0, F.col("__sum").cast("double") / F.col("readings")).alias(
-            "mean_temp"
-        ),
+        "mean_temp",
         "max_temp",
     )
 
@@ -102,15 +103,9 @@ def stream_daily_site_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running daily counts, mean and maximum per site, every arriving row counted."""
     out, checkpoint = new_run_folder(spark, "daily-stats")
     rows = table_stream(spark, root, "observations", OBSERVATIONS_TABLE_SCHEMA)
-    run_available(
-        daily_stats_updates(rows),
-        lambda df, i: write_batch(df, f"{out}/updates", i),
-        checkpoint,
-        "update",
-    )
-    return read_latest_versions(
-        spark, f"{out}/updates", DAILY_STATS_SCHEMA, ["ForecastSiteCode", "ObservationDate"]
-    )
+    table = f"{out}/stats", DAILY_STATS_SCHEMA, STATS_KEY
+    run_available(daily_stats_updates(rows), upserting(*table), checkpoint, "update")
+    return read_upserted(spark, *table)
 
 
 def present_hours(rows: DataFrame) -> DataFrame:

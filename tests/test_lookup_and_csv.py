@@ -6,6 +6,7 @@ from stratus.operators import MissingKeyMappingError, UnknownDimensionError, att
 from stratus.plans.cleansing import cleanse
 from stratus.plans.star import geo_dimension_rows, location_key, site_dimension_rows, site_key
 from stratus.schemas import OBSERVATION_HEADER
+from stratus.sources.store import read_report_csv, write_report_csv
 from stratus.sources.tables import read_observation_csv
 
 
@@ -63,3 +64,16 @@ def test_csv_scan_with_byte_order_mark(spark, scratch):
     out = {int(r.ObservationTime[:2]): r for r in cleanse(with_ids).collect()}
     assert out[3].ScreenTemperature == pytest.approx((1.3 + 3.4) / 2)
     assert out[7].Country == "SCOTLAND"
+
+
+def test_report_file_keeps_odd_texts(spark, scratch):
+    texts = ["two\nlines", "\r\n", r"\N", "", None, " x ", 'a "b"', "a,b", "\\"]
+    rows = [(None, 1.5, {"09:00": None, "08:00": 1.0}, text, text, 1, text, None, 2.0) for text in texts]
+    schema = (
+        "ObservationDate date, avg_temp double, Temperature map<string,double>, Region string, "
+        "Country string, ForecastSiteCode int, SiteName string, Latitude double, Longitude double"
+    )
+    write_report_csv(spark.createDataFrame(rows, schema), f"{scratch}/report")
+    found = read_report_csv(spark, f"{scratch}/report").collect()
+    expected = [(None, 1.5, '{"08:00":1.0,"09:00":null}', *row[3:]) for row in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)

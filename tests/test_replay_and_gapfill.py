@@ -1,10 +1,15 @@
-from helpers import frame, obs_row
+import datetime as dt
+
+import duckdb
 from pyspark.sql import functions as F
 
+from helpers import frame, obs_row
+
 from stratus.functions import clean_reading
 from stratus.operators.means import usable
 from stratus.plans import gapfill, replay, star
-from stratus.sources.tables import observations
+from stratus.schemas import DELIVERIES_SCHEMA
+from stratus.sources.tables import deliveries, observations
 
 
 def test_replay_laws(spark, sf001):
@@ -20,6 +25,41 @@ def test_replay_laws(spark, sf001):
     assert steps[-1].top_rows == final.where(F.col("avg_temp") == top[1]).count()
 
 
+def replayed_by_loading(folder):
+    """The figures after each delivery, from the aggregate of all deliveries so far."""
+    db = duckdb.connect()
+    for name in ("deliveries", "observations"):
+        db.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
+    order = "row_number() OVER (ORDER BY delivered_at, delivery_id)"
+    db.execute(f"CREATE TABLE arrivals AS SELECT {order} AS step, * FROM deliveries")
+    for step, delivery_id in db.execute("SELECT step, delivery_id FROM arrivals ORDER BY step").fetchall():
+        db.execute(f"CREATE OR REPLACE TABLE deliveries AS SELECT * EXCLUDE step FROM arrivals WHERE step <= {step}")
+        means = [row[0] for row in db.execute(f"SELECT avg_temp FROM ({star.FINAL_AGGREGATE_SQL})").fetchall()]
+        yield step, delivery_id, len(means), max(means, default=None), means.count(max(means, default=None))
+
+
+def test_replay_cleanses_what_each_delivery_changes(spark, scratch):
+    # Ten files of different sites for one month. Blank countries follow the region's most frequent
+    # one, which changes on the way. File 3 comes again twice, the last time empty. All made up.
+    files = [1, 2, 3, 4, 5, 3, 6, 7, 3, 8]
+    arrivals = [
+        (i, f"f{n}", "20240201", "typed", dt.datetime(2024, 3, 1 + i), None) for i, n in enumerate(files)
+    ]
+    rows = [
+        obs_row(i, line_no=h, site=n, hour=h, date=f"2024-02-0{d}T00:00:00", temp=float(h + n - i % 3),
+                country=[None, "A", "B"][0 if h == 9 else 1 + (n > 3 or i > 4)])
+        for i, n in enumerate(files) if i != 8
+        for d in (1, 2)
+        for h in (9, 10, 11)
+    ]
+    spark.createDataFrame(arrivals, DELIVERIES_SCHEMA).write.parquet(f"{scratch}/deliveries.parquet")
+    frame(spark, rows).write.parquet(f"{scratch}/observations.parquet")
+    found = replay.replay_report_after_each_delivery(spark, scratch).orderBy("step").collect()
+    assert [tuple(row) for row in found] == list(replayed_by_loading(scratch))
+    states = replay.site_states(replay.current_spans(deliveries(spark, scratch)), observations(spark, scratch))
+    assert states.count() == 9  # each file with rows is cleansed once
+
+
 def test_gap_model_beats_baselines_on_held_out_readings(spark, sf01):
     rows = observations(spark, sf01).withColumn("truth", usable(clean_reading("ScreenTemperature")))
     hidden = F.xxhash64("delivery_id", "line_no") % 10 == 0

@@ -39,6 +39,14 @@ def test_region_bias_matches_reference_sql(spark, sf01):
     assert assert_same(stations.region_bias(rows), stations.REGION_BIAS_SQL.format(rows=sql), sf01) > 0
 
 
+def test_region_bias_by_hand(spark):
+    # Region medians of the three hours: 2, 1e16 and none, as one site alone reports then.
+    readings = [(1, 0, 1.0), (2, 0, 2.0), (3, 0, 5.0), (1, 1, 1e16), (2, 1, 1e16), (1, 2, 9.0), (2, 2, -99.0), (4, 0, 1e30)]
+    rows = frame(spark, [obs_row(line_no=i, site=s, hour=h, temp=t) for i, (s, h, t) in enumerate(readings)])
+    found = {r[0]: (r.month, r.compared, r.bias) for r in stations.region_bias(rows).collect()}
+    assert found == {1: ("2016-02", 2, -0.5), 2: ("2016-02", 2, 0.0), 3: ("2016-02", 1, 3.0)}
+
+
 def test_keys_are_looked_up_once_per_row(spark, sf001):
     found = stations.attach_keys_by_dimension_name(spark, sf001)
     assert found.count() == stations.all_current_rows(spark, sf001).count()
