@@ -20,7 +20,7 @@ from stratus.plans.star import aggregate_from_core, aggregate_sql
 from stratus.schemas import OBSERVATION_COLUMNS, OBSERVATION_HEADER
 from stratus.sources.deliveries import ARRIVAL_ORDER
 from stratus.sources.tables import deliveries, delivery_lines, observations
-from stratus.sources.text_feed import clean_line, parsed_lines, rejected_lines, valid_rows
+from stratus.sources.text_feed import clean_line, parse_lines, parsed_lines, rejected_lines, valid_rows
 
 IDENTITY = [SITE, "SiteName", DATE, HOUR]
 
@@ -137,7 +137,7 @@ def validate_delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("delivery_id")
         .agg((F.sum("n") - F.count(F.lit(1))).alias("repeated_lines"))
     )
-    rejected = rejected_lines(parsed_lines(lines)).groupBy("delivery_id").agg(
+    rejected = rejected_lines(parse_lines(lines)).groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rejected_lines")
     )
     text = text_actual.join(text_repeats, "delivery_id", "full_outer").join(

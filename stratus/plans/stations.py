@@ -13,7 +13,7 @@ from stratus.plans.star import final_dimensions
 from stratus.schemas import OBSERVATION_COLUMNS
 from stratus.sources.deliveries import current_deliveries
 from stratus.sources.tables import deliveries, delivery_lines, observations
-from stratus.sources.text_feed import parsed_lines, valid_rows
+from stratus.sources.text_feed import parse_lines, valid_rows
 
 
 def all_current_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +23,7 @@ def all_current_rows(spark: SparkSession, root: str) -> DataFrame:
     typed = observations(spark, root).join(of("typed"), "delivery_id", "left_semi")
     lines = delivery_lines(spark, root).join(of("text"), "delivery_id", "left_semi")
     cols = ["delivery_id", "line_no", *OBSERVATION_COLUMNS]
-    return typed.select(*cols).unionByName(valid_rows(parsed_lines(lines)).select(*cols))
+    return typed.select(*cols).unionByName(valid_rows(parse_lines(lines)).select(*cols))
 
 
 def hourly_series(rows: DataFrame) -> DataFrame:

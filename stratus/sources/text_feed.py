@@ -134,14 +134,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~other_ok, F.lit("bad_value"))
     )
     valid = F.col("__shaped") & F.col(f"__ok{hour_index}") & other_ok
-    return checked.select(
-        "delivery_id",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        valid.alias("valid"),
-        *OBSERVATION_COLUMNS,
-    )
+    # Unpacked from an array of one: the planner moves no filter below that, which would repeat
+    # the parsing of all fields in the filter's condition.
+    columns = ["delivery_id", "line_no", "line", reason.alias("reason"), valid.alias("valid")]
+    return checked.select(F.inline(F.array(F.struct(*columns, *OBSERVATION_COLUMNS))))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -155,12 +151,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """``parse_lines`` materialised in the session's checkpoint folder.
-
-    Filtering the parsed result for valid or rejected lines directly would make the
-    optimizer rewrite the filter in terms of every field expression, inlining the line
-    split and all checks into one condition (too large for generated code, and evaluated
-    twice). Reading the filter off materialised lines parses each line once."""
+    """``parse_lines`` materialised in the session's checkpoint folder, for jobs that read the
+    parsed lines more than once."""
     from stratus.session import checkpoint_root
 
     checkpoint_root(lines.sparkSession)
@@ -171,11 +163,11 @@ def ingest_text_deliveries(spark, root: str) -> DataFrame:
     """Typed rows of every valid data line of the text deliveries."""
     from stratus.sources.tables import delivery_lines
 
-    return valid_rows(parsed_lines(delivery_lines(spark, root)))
+    return valid_rows(parse_lines(delivery_lines(spark, root)))
 
 
 def quarantine_rejected_lines(spark, root: str) -> DataFrame:
     """Every text line that cannot be loaded, with its reason code."""
     from stratus.sources.tables import delivery_lines
 
-    return rejected_lines(parsed_lines(delivery_lines(spark, root)))
+    return rejected_lines(parse_lines(delivery_lines(spark, root)))
