@@ -61,16 +61,18 @@ class TermNumbers(dict):
     Tokens without letters and digits are no words, in texts as in items: they are ``NONE``.
     """
 
-    LIMIT = 500_000
+    LIMIT = 30_000_000  # characters of all tokens, 50 added for each
     NONE = -1
 
     def __init__(self, term_of: dict[str, int]):
         super().__init__()
-        self.term_of = term_of
+        self.term_of, self.size = term_of, 0
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= self.LIMIT:
+        if self.size >= self.LIMIT:
             self.clear()
+            self.size = 0
+        self.size += len(token) + 50
         word = NOT_LETTERS.sub("", token)
         number = self[token] = self.term_of.get(word, len(self.term_of)) if word else self.NONE
         return number
@@ -81,12 +83,18 @@ class ItemIndex:
 
     Items of fewer than ``SHINGLE`` words match only as a whole: all their words in a row.
     ``frequency`` says how often words occur in the texts to be searched. It only guides
-    the choice of pivots: any choice is exact, and rare ones are seldom met.
+    the choice of pivots: any choice is exact, and rare ones are seldom met. ``term_of`` numbers
+    the words of these and perhaps other items.
     """
 
-    def __init__(self, items: list[tuple], frequency: Mapping[str, int] = MappingProxyType({})):
+    def __init__(
+        self,
+        items: list[tuple],
+        frequency: Mapping[str, int] = MappingProxyType({}),
+        term_of: dict[str, int] | None = None,
+    ):
         self.items, contents = [], []
-        self.term_of: dict[str, int] = {}
+        self.term_of = {} if term_of is None else term_of
         number = lambda words: [self.term_of.setdefault(w, len(self.term_of)) for w in words]
         for item_id, text in items:
             question, answer = question_and_answer(text or "")
@@ -117,10 +125,10 @@ class ItemIndex:
             self.is_pivot[terms[order][np.cumsum(score[order]) >= THRESHOLD - 1e-9]] = True
         self.postings, self.blocks = [], []
         for found in postings:
-            item, score = (np.array(x) for x in zip(*found))
+            item, score = np.array([i for i, _ in found], int), np.array([part for _, part in found])
             block, first = np.unique(item // ITEMS_IN_BLOCK, return_index=True)
             self.postings.append((item, score))
-            self.blocks.append((block, np.maximum.reduceat(score, first)))
+            self.blocks.append((block, np.maximum.reduceat(score, first) if len(first) else score))
 
     def above_threshold(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for a passage's distinct terms reaches the threshold."""
@@ -133,12 +141,9 @@ class ItemIndex:
         total = np.bincount(items[kept], scores[kept])
         return [(int(i), float(total[i])) for i in np.flatnonzero(total >= THRESHOLD)]
 
-    def leaks(self, text: str, known: TermNumbers) -> dict:
+    def leaks(self, terms: np.ndarray) -> dict:
         """By item id: the best (score, question overlap, answer overlap) of any passage."""
-        unknown = len(self.term_of)
-        numbers = list(map(known.__getitem__, text.lower().split()))
-        terms, found = np.array(numbers, dtype=np.int64), {}
-        terms = terms[terms != known.NONE]
+        unknown, found = len(self.term_of), {}
         # Passages overlap by half, so that any item lies whole in one of them.
         half = np.flatnonzero(self.is_pivot[terms]) // max(1, self.longest)
         for start in np.unique(np.concatenate([half, np.maximum(half - 1, 0)])) * self.longest:
@@ -156,6 +161,31 @@ class ItemIndex:
         return found
 
 
+class ItemIndexes:
+    """Indexes of items of similar length, each searched in passages of its own size.
+
+    So what is found of an item does not depend on items of other lengths."""
+
+    def __init__(self, items: list[tuple], frequency: Mapping[str, int] = MappingProxyType({})):
+        self.term_of: dict[str, int] = {}
+        by_length: dict[int, list[tuple]] = {}
+        for item_id, text in items:
+            if words := plain_words(text or ""):
+                by_length.setdefault(len(words).bit_length(), []).append((item_id, text))
+                for word in words:
+                    self.term_of.setdefault(word, len(self.term_of))
+        self.indexes = [ItemIndex(own, frequency, self.term_of) for own in by_length.values()]
+
+    def leaks(self, text: str, known: TermNumbers) -> dict:
+        """By item id: the best (score, question overlap, answer overlap) of any passage."""
+        terms = np.array(list(map(known.__getitem__, text.lower().split())), dtype=np.int64)
+        terms, found = terms[terms != known.NONE], {}
+        for index in self.indexes:
+            for item_id, measures in index.leaks(terms).items():
+                found[item_id] = max(found.get(item_id, (0.0,)), measures)
+        return found
+
+
 def word_frequencies(docs: DataFrame, text_col: str, words: list[str]) -> dict[str, int]:
     """How often the given words occur in a sample of the texts."""
     share = min(1.0, FREQUENCY_SAMPLE / max(1, docs.count()))
@@ -199,8 +229,8 @@ def find_leaks(
         own = items.where(F.pmod(F.xxhash64(item_id_col, item_text_col), F.lit(turns)) == turn)
         own = [tuple(row) for row in own.collect()]
         words = sorted({word for _, text in own for word in plain_words(text or "")})
-        index = ItemIndex(own, word_frequencies(docs, text_col, words))
-        if not index.items:
+        index = ItemIndexes(own, word_frequencies(docs, text_col, words))
+        if not index.indexes:
             continue
         shared = spark.sparkContext.broadcast(index)  # bounded by ITEMS_AT_A_TIME
 

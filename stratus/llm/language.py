@@ -8,28 +8,29 @@ then four, down to one. A text's score for a language is the sum over its words.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.frames import map_rows, table
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-# Bounds of the model: labelled documents it learns from (expected number), words and
-# n-grams it keeps, most frequent first. Everything else is reached by back-off.
-TRAINING_DOCUMENTS = 10_000
+# Labelled documents that the model learns each language from (expected number).
+TRAINING_DOCUMENTS = 2_500
+# Words and n-grams that it keeps. All languages have an equal share, the most frequent ones of
+# each; everything else is reached by back-off.
 WORDS = 50_000
 GRAMS = 100_000
-# Words whose scores a task remembers.
-REMEMBERED = 300_000
-LETTERS = re.compile(r"[^\W\d_]+")
+# Characters of the words whose scores a task remembers, 50 added for each.
+REMEMBERED = 20_000_000
+LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass
@@ -60,6 +61,7 @@ class LanguageScorer:
         self.model = model
         self.scores = np.zeros((1024, len(model.languages)))
         self.row_of: dict[str, int] = {}
+        self.remembered = 0
 
     def _row(self, token: str) -> int:
         """The row with the summed scores of the words in a white-space separated token."""
@@ -72,14 +74,16 @@ class LanguageScorer:
                 self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
             self.scores[row] = [sum(column) for column in zip(*map(self.model.word_scores, words))]
         self.row_of[token] = row
+        self.remembered += len(token) + 50
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability."""
         if not text or not self.model.languages or not LETTERS.search(text):
             return UNDETERMINED, 0.0
-        if len(self.row_of) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.row_of.clear()
+            self.remembered = 0
         known = self.row_of
         rows = [known[t] if t in known else self._row(t) for t in text.lower().split()]
         total = self.scores[rows].sum(axis=0)
@@ -106,29 +110,33 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn a model from labelled documents.
 
-    Learns from about ``max_documents`` rows, picked by a hash of their id. Rows with a
+    Learns from about ``max_documents`` rows of each language, picked by a hash of their id, so
+    that rare languages are learnt beside frequent ones. Rows with a
     null text, label or id are not used. Without labelled rows the model knows no language
     and every text is undetermined.
     """
     usable = labelled.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("id is not null and text is not null and lang is not null")
-    share = min(1.0, max_documents / max(1, usable.count()))
-    picked = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000)
+    share = F.ceil(F.lit(max_documents * 1_000_000) / F.col("documents"))
+    documents = usable.groupBy("lang").agg(F.count("*").alias("documents"))
     words = (
-        usable.where(picked)
+        usable.join(documents, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("key"))
         .where("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n"))
     )
-    rows = words.orderBy(F.desc("n"), "key", "lang").limit(WORDS).collect()
-    languages = sorted({row["lang"] for row in rows})
-    grams: Counter = Counter()
+    languages = sorted(row["lang"] for row in documents.collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    most = math.ceil(WORDS / max(1, len(languages)))
+    rows = words.withColumn("place", place).where(F.col("place") <= most).drop("place").collect()
+    grams: dict[str, Counter] = {lang: Counter() for lang in languages}
     for lang, word, n in rows:
         marked = f"^{word}$"
         for size in range(1, LONGEST_GRAM + 1):
             for i in range(len(marked) - size + 1):
-                grams[lang, marked[i : i + size]] += n
-    gram_rows = [(lang, gram, n) for (lang, gram), n in grams.most_common(GRAMS)]
+                grams[lang][marked[i : i + size]] += n
+    most = math.ceil(GRAMS / max(1, len(languages)))
+    gram_rows = [(lang, gram, n) for lang in languages for gram, n in grams[lang].most_common(most)]
     return LanguageModel(
         languages, _log_frequencies(rows, languages), _log_frequencies(gram_rows, languages)
     )

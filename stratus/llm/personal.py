@@ -82,10 +82,16 @@ def base_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str, base: list[Span]) -> list[Span]:
     """Long strings that may be credentials and overlap no base span."""
-    found = [(*m.span(), "secret") for m in LONG_STRING.finditer(text)]
-    if not found or not base:
-        return found
-    return [c for c in found if not any(c[0] < end and start < c[1] for start, end, _ in base)]
+    free, passed, reach = [], 0, 0
+    for match in LONG_STRING.finditer(text):
+        start, end = match.span()
+        # Both come in the order of their starts, so each base span is passed once.
+        while passed < len(base) and base[passed][0] < end:
+            reach = max(reach, base[passed][1])
+            passed += 1
+        if reach <= start:
+            free.append((start, end, "secret"))
+    return free
 
 
 def describe(text: str, span: Span) -> tuple[int, ...]:

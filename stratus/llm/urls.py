@@ -128,12 +128,12 @@ def judge_urls(
     )
     decided = (
         asked.join(sweep(asked.select("key").distinct(), rules), "key")
-        .groupBy("host", "path").agg(F.max("rule").alias("decision"))
+        .groupBy("host", "path").agg(F.max("rule").alias("__decision"))
     )
     return pages.join(decided, ["host", "path"], "left").select(
         *[c for c in pages.columns],
-        F.col("decision.rule").alias("rule"),
-        F.coalesce("decision.verdict", F.lit(otherwise)).alias("verdict"),
+        F.col("__decision.rule").alias("rule"),
+        F.coalesce("__decision.verdict", F.lit(otherwise)).alias("verdict"),
     )
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -152,6 +153,26 @@ def test_language_backs_off_to_ngrams(spark):
     assert language.LanguageScorer(unlearnt).predict("some words") == ("und", 0.0)
 
 
+def test_numbers_are_no_letters():
+    scorer = language.LanguageScorer(language.LanguageModel(["en"], {"one": (-1.0,)}, {}))
+    assert {scorer.predict(text)[0] for text in ("½", "²", "Ⅷ ①", "12")} == {"und"}
+    assert scorer.predict("½ one") == ("en", 1.0)
+
+
+def test_rare_languages_are_learnt_beside_a_frequent_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "WORDS", 12)
+    rng = random.Random(20)
+    rows = [(i, sentence(rng, 30), "en") for i in range(1_000)] + [(5_000 + i, "la casa y el perro", "es") for i in range(10)]
+    model = language.fit_languages(texts(spark, rows, ", lang string"), max_documents=50)
+    assert model.languages == ["en", "es"]
+    assert language.LanguageScorer(model).predict("el perro y la casa")[0] == "es"
+    # The same scores word by word, without remembered tokens.
+    for text in ("the perro, la-la", "rivers el", sentence(rng, 40)):
+        total = sum(np.array(model.word_scores(w)) for w in re.findall("[a-z]+", text.lower()))
+        share = np.exp(total - total.max())
+        assert language.LanguageScorer(model).predict(text)[1] == pytest.approx(share.max() / share.sum())
+
+
 def test_held_out_languages(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf01).where("held_out").join(truth, "doc_id")
@@ -204,6 +225,28 @@ def test_base_spans_equal_plain_patterns():
         assert personal.base_spans(text) == spans_by_plain_patterns(text)
 
 
+def test_candidates_overlap_no_base_span():
+    rng = random.Random(23)
+    for _ in range(300):
+        parts = ["a1" * 20, "x.y@b.org", "f" * 30 + "@c.net", "4111111111111111", " ", "=", "1.2.3.4"]
+        text = "".join(rng.choice(parts) for _ in range(20))
+        base = personal.base_spans(text)
+        every = personal.candidate_spans(text, [])
+        expected = [c for c in every if not any(c[0] < end and start < c[1] for start, end, _ in base)]
+        assert personal.candidate_spans(text, base) == expected
+
+
+def test_time_grows_in_proportion_to_the_text():
+    line = "from u1@example.org with " + "0a1b" * 10 + " to 10.0.0.1 "
+    times = []
+    for copies in (8_000, 32_000):  # up to two megabytes
+        text = line * copies
+        start = time.perf_counter()
+        personal.candidate_spans(text, personal.base_spans(text))
+        times.append(time.perf_counter() - start)
+    assert times[1] < 12 * times[0]
+
+
 def test_voted_spans_and_redaction(spark):
     rng = random.Random(6)
     secret = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
@@ -235,7 +278,9 @@ def test_url_rules_equal_a_scan_of_all_rules(spark):
         fits = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
         best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
         expected.append((i, host, path, best and best[0] + best[1], best[2] if best else "allow"))
-    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string").withColumn("rule", F.lit("clash"))
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string").withColumns(
+        {name: F.lit("clash") for name in ("rule", "decision", "key", "domain")}
+    )
     table = spark.createDataFrame(rules + [(None, "/", "block")], "host string, path string, verdict string")
     found = urls.judge_urls(df, table).select("page_id", "host", "path", "rule", "verdict")
     assert sorted(map(tuple, found.collect())) == expected
@@ -326,6 +371,54 @@ def test_short_items_match_as_a_whole(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 2)]
 
 
+def test_a_long_item_changes_nothing_for_others(spark):
+    rng = random.Random(21)
+    items = [(i, f"{sentence(rng, 20)}? {sentence(rng, 6)}.") for i in range(20)]
+    question, answer = items[0][1].split("? ")
+    rows = [(i, f"{sentence(rng, 90)} {items[i][1]} {sentence(rng, 90)}") for i in range(10)]
+    # The answer stands far from the question.
+    rows.append((100, f"{question} {'moss fern ' * 1_000} {answer}"))
+    find = lambda items: sorted(
+        map(tuple, benchmarks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect())
+    )
+    found = find(items)
+    assert [row[:2] for row in found] == [(i, i) for i in range(10)]
+    assert find(items + [(99, sentence(rng, 3_000))]) == found
+
+
+def found_by_scanning(rows, items):
+    """Documents and items of which 0.8 of the question's 5-word shingles and of the answer's words
+    stand within twice the item's length."""
+    for doc_id, text in rows:
+        words = benchmarks.plain_words(text)
+        for item_id, item in items:
+            question, answer = benchmarks.question_and_answer(item)
+            size = 2 * (len(question) + len(answer))
+            asked = benchmarks.shingles(question)
+            for start in range(max(1, len(words) - size + 1)):
+                passage = words[start : start + size]
+                if (
+                    len(asked & benchmarks.shingles(passage)) >= 0.8 * len(asked)
+                    and len(set(answer) & set(passage)) >= 0.8 * len(set(answer))
+                ):
+                    yield doc_id, item_id
+                    break
+
+
+def test_search_equals_a_scan_of_all_items(spark):
+    rng = random.Random(22)
+    word = lambda: "".join(rng.choices("aeioubdklmnrst", k=5))
+    items = [(i, f"{' '.join(word() for _ in range(n))}? {word()} {word()}.") for i, n in enumerate([6, 9, 15, 31, 33, 70] * 4)]
+    rows = []
+    for i in range(150):
+        item = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 1, 12])):  # as it is, with a word changed, or with many
+            item[rng.randrange(len(item))] = word()
+        rows.append((i, " ".join([*(word() for _ in range(rng.randrange(90))), *item, *(word() for _ in range(40))])))
+    found = benchmarks.find_leaks(texts(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(found_by_scanning(rows, items))
+
+
 def test_any_pivots_find_every_item_above_the_threshold():
     rng = random.Random(12)
     items = [(i, sentence(rng, 12)) for i in range(100)]
