@@ -121,7 +121,8 @@ def fit_languages(
     share = F.ceil(F.lit(max_documents * 1_000_000) / F.col("documents"))
     documents = usable.groupBy("lang").agg(F.count("*").alias("documents"))
     words = (
-        usable.join(documents, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
+        usable.join(F.broadcast(documents), "lang")  # one row for each language
+        .where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("key"))
         .where("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n"))
     )
