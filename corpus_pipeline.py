@@ -47,13 +47,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none."""
     leaks = find_leaks(docs, table(spark, root, "benchmark"), id_col=ROW)
     return docs.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind, such as ``[EMAIL]``."""
+    """Replace personal data by its kind, such as ``[EMAIL]``. All rows stay, null texts as null."""
     found = find_personal_data(docs, fit_spans(docs), also=["lang", "source"])
     return found.select(
         "doc_id", F.col("redacted").alias("text"), "lang", "source",
@@ -62,7 +62,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids (packed, little-endian unsigned 32-bit) of every text, checked by decoding."""
+    """Token ids (packed, little-endian unsigned 32-bit) of every text, checked by decoding.
+
+    All rows stay; null and empty texts have no tokens."""
     codec = ByteBpe.from_file(default_ranks_path())
     encoded = encode_and_decode(docs, codec, also=["text", "lang", "source"])
     same = F.coalesce("text", F.lit("")).cast("binary") == F.col("decoded")

@@ -43,3 +43,42 @@ def test_unlabelled_texts_are_kept(spark, scratch):
     rows = [(1, "a river and a stone"), (2, None), (3, "12 + 30"), (4, "Ελλάδα"), (5, "")]
     found = through(spark, documents(spark, rows, lang=None), scratch, 1)
     assert found == [(1, "a river and a stone"), (4, "Ελλάδα")]
+
+
+ODD = [(1, None), (2, ""), (3, "mail ann@example.org"), (3, "mail ann@example.org"), (None, "call +44 20 7946 0018 now"), (4, "ok 🙂")]
+
+
+def test_personal_data_is_redacted_in_every_row(spark, scratch):
+    found = corpus_pipeline.redact_personal_data(spark, documents(spark, ODD), scratch).collect()
+    texts = [(1, None), (2, ""), (3, "mail [EMAIL]"), (3, "mail [EMAIL]"), (None, "call [PHONE] now"), (4, "ok 🙂")]
+    expected = [(i, text, "en", "web", None if text is None else len(text)) for i, text in texts]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert corpus_pipeline.redact_personal_data(spark, documents(spark, []), scratch).count() == 0
+
+
+def test_every_row_is_encoded(spark, scratch):
+    found = corpus_pipeline.encode_texts(spark, documents(spark, ODD), scratch).collect()
+    assert len(found) == len(ODD) and all(row.decodes_to_text for row in found)
+    assert {row.doc_id: row.n_tokens for row in found if row.doc_id in (1, 2)} == {1: 0, 2: 0}
+    assert all(len(row.token_ids) == 4 * row.n_tokens for row in found)
+    assert corpus_pipeline.encode_texts(spark, documents(spark, []), scratch).count() == 0
+
+
+def test_whole_run(spark, scratch):
+    rng = random.Random(15)
+    item = "Which mill stands where the two old roads meet? The one built by Anna."
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    text = lambda: " ".join(rng.choices(WORDS, k=80))
+    copied = text()
+    near = copied + " moss"
+    rows = [(i, text()) for i in range(20)] + [(50, copied), (51, copied), (52, near), (60, f"{text()} {item}"), (61, None)]
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = corpus_pipeline.run(spark, scratch).collect()
+    assert sorted(row.doc_id for row in found) == [*range(20), 50]
+    assert all(row.decodes_to_text and row.lang == "en" for row in found)
+
+
+def test_run_without_documents(spark, scratch):
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
