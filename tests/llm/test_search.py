@@ -88,7 +88,7 @@ def test_skipped_blocks_lose_no_result(monkeypatch, block):
             (item, rank, shard.ids[place], score) for rank, (place, score) in enumerate(shard.best(query, 5), 1)
         ]
     assert sorted(results, key=str) == scan(docs, queries, 5)
-    assert len(shard.unpacked) < shard.lists.__len__()  # some lists were never needed
+    assert len(shard.unpacked) < len(shard.lists)  # some lists were never needed
 
 
 def test_numbers_survive_packing():
