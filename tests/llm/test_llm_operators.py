@@ -325,6 +325,25 @@ def test_different_words_under_one_hash_are_no_repeat(spark):
     assert {r.doc_id: r.kept for r in found} == {1: longer, 2: "w169282"}
 
 
+def test_repeats_tell_texts_with_the_same_id_apart(spark):
+    rng = random.Random(12)
+    shared, clean, later = (" ".join(f"{w}{rng.random()}" for w in range(20)) for _ in range(3))
+    rows = [(1, shared), (2, clean), (2, shared), (2, shared), (None, shared), (3, f"{clean} {later}"), (3, None)]
+    found = repeats.remove_repeats(texts(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in found) == sorted(
+        [(1, shared), (2, clean), (2, ""), (2, ""), (0, shared), (3, later), (3, "")]
+    )
+
+
+def test_repeated_edges_become_one_path(spark):
+    rng = random.Random(13)
+    shared = " ".join(f"w{rng.random()}" for _ in range(100))
+    docs = texts(spark, [(1, f"a b {shared}"), (2, f"{shared} c"), (3, f"d {shared} e"), (4, "f")])
+    found = repeats.repeated_edges(repeats.candidate_edges(repeats.texts_apart(docs, "doc_id", "text")))
+    paths = sorted(map(tuple, repeats.compacted_paths(found).collect()))
+    assert paths == [(2, 0, 88, 1, 2), (3, 1, 88, 1, 2)]
+
+
 def test_winnowing_keeps_rightmost_minima(spark):
     rng = random.Random(9)
     rows = [(i, sentence(rng, n)) for i, n in enumerate([0, 1, 7, 8, 9, 40, 200])] + [(10, None), (11, "so " * 30)]
