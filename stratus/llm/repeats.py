@@ -85,8 +85,8 @@ def texts_apart(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.join(several, "doc", "left").select("doc", variant, "text")
 
 
-def pieces(texts: DataFrame) -> DataFrame:
-    """``(doc, path, content, place, windows)`` of every piece of every text.
+def pieces(texts: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` out of ``doc, path, content, place, windows`` of every piece of every text.
 
     ``path`` is the smallest k-gram of its windows, ``windows`` holds 32 bits of each one's
     hash. ``content`` is equal for equal windows.
@@ -124,19 +124,19 @@ def pieces(texts: DataFrame) -> DataFrame:
         return convert
 
     kind = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {kind}, path long, content int, place long, windows array<int>"
+    kinds = {"doc": kind, "path": "long", "content": "int", "place": "long", "windows": "array<int>"}
+    schema = ", ".join(f"{column} {kinds[column]}" for column in columns)
     return map_rows(texts.where("doc is not null"), make, schema)
 
 
 def candidate_edges(texts: DataFrame) -> DataFrame:
     """``(doc, edge, place, n)``: edges of ``n`` windows whose k-gram occurs more than once."""
-    found = pieces(texts)
-    several = found.groupBy("path").agg(
+    several = pieces(texts, ["path", "content"]).groupBy("path").agg(
         F.count("*").alias("copies"), (F.min("content") != F.max("content")).alias("branches")
     )
     # Stored apart, so that the files of this shuffle can go before the next one is written.
     several = stored(several.where("copies > 1").select("path", "branches"), "frequent-grams")
-    met = found.select("doc", "path", "place", "windows").join(several, "path").select(
+    met = pieces(texts, ["doc", "path", "place", "windows"]).join(several, "path").select(
         "doc", "path", "place", F.size("windows").alias("n"),
         F.when(F.col("branches"), F.col("windows")).alias("windows"),
     )
@@ -224,8 +224,7 @@ def read_words(asked: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``(doc, place, n)``: runs of ``n`` windows that also start in a text of smaller id."""
     edges = candidate_edges(texts)
-    repeated = repeated_edges(edges)
-    found = stored(compacted_paths(repeated), "compacted-paths")
+    found = stored(compacted_paths(repeated_edges(edges)), "compacted-paths")
     sides = found.select("doc", "place", "n").union(found.select("source", "source_place", "n"))
     words = read_words(sides.groupBy("doc", "place", "n").agg(F.count("*").alias("copies")), texts)
     at_source = words.select(
@@ -236,11 +235,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     compared = stored(join_counted(compared, at_source, ["source", "source_place", "n"]), "compared-paths")
     same = compared.where("words = source_words").select("doc", "place", "n")
     other = compared.where("words <> source_words")
-    other = other.select("doc", F.col("place").alias("low"), F.col("n").alias("length"))
+    other = stored(other.select("doc", F.col("place").alias("low"), F.col("n").alias("length")), "unequal-paths")
     if other.isEmpty():
         return same
     inside = (F.col("place") >= F.col("low")) & (F.col("place") < F.col("low") + F.col("length"))
-    mixed = stored(repeated.join(other, "doc").where(inside).select("edge").distinct(), "mixed-edges")
+    mixed = stored(edges.join(other, "doc").where(inside).select("edge").distinct(), "mixed-edges")
     each = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("at")
     single = edges.join(mixed, "edge", "left_semi").select("doc", "place", each)
     single = single.select("doc", (F.col("place") + F.col("at")).alias("place"), F.lit(1).alias("n"))
