@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from helpers import frame, obs_row
+from stratus.plans.warehouse import WeatherWarehouse
+from stratus.schemas import OBSERVATION_HEADER
 from stratus.sources.store import append_partitions
 from stratus.sources.tables import read_monthly_files
-from stratus.schemas import OBSERVATION_HEADER
 
 
 def test_clustered_write_computes_rows_once(spark, scratch):
@@ -34,3 +36,12 @@ def test_monthly_files_are_numbered_without_a_window(spark, scratch):
     assert [row[:3] for row in rows] == [(7, 2, 1), (7, 3, 2), (7, 4, 3), (8, 2, 4), (8, 3, 5)]
     assert rows[0][3] == "A\nB (1)"
     assert "Window" not in read._jdf.queryExecution().toString()
+
+
+def test_loads_skip_rows_of_other_deliveries_in_storage(spark, scratch):
+    frame(spark, [obs_row(delivery_id=1), obs_row(delivery_id=2)]).write.parquet(f"{scratch}/observations")
+    arrived = spark.createDataFrame([(1, "typed")], "delivery_id long, feed string")
+    wh = WeatherWarehouse(spark, f"{scratch}/wh", feeds=("typed",))
+    rows = wh._raw_rows_of(arrived, spark.read.parquet(f"{scratch}/observations"), None)
+    assert rows.count() == 1
+    assert "EqualTo(delivery_id,1)" in rows._jdf.queryExecution().toString()
