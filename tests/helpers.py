@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from stratus.schemas import OBSERVATIONS_TABLE_SCHEMA
 
 # Hourly temperatures of one site-day, hours 0 to 23.
@@ -46,3 +48,9 @@ def golden_rows(case: int):
         temp = -99.0 if (case == 3 and h == 11) else t
         rows.append(obs_row(line_no=h + 2, hour=h, temp=temp, country=country))
     return rows
+
+
+def longest_method(df) -> int:
+    """Bytes of the longest method that Spark generates for a plan."""
+    queries = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", queries))
