@@ -12,6 +12,7 @@ from stratus.operators.lookup import (
 from stratus.operators.means import exact_mean, exact_sum, with_zero_filled_mean
 from stratus.operators.neighbours import fill_isolated_gaps, with_neighbours
 from stratus.operators.ranking import rows_at_extreme
+from stratus.operators.spreading import row_order, spread_by
 
 __all__ = [
     "DIMENSIONS",
@@ -24,8 +25,10 @@ __all__ = [
     "fill_isolated_gaps",
     "group_mode",
     "impute_group_mode",
+    "row_order",
     "rows_at_extreme",
     "sized_lookup",
+    "spread_by",
     "with_neighbours",
     "with_zero_filled_mean",
 ]
