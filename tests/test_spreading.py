@@ -1,8 +1,11 @@
-"""Bounded tasks for sorts, and orders packed into one number."""
+"""Bounded tasks for sorts, orders packed into one number, and copies on disk."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stratus.operators import fill_isolated_gaps, row_order, spread_by, spreading
+from stratus.sources import store
 
 
 def test_packed_order_is_that_of_the_columns(spark):
@@ -36,3 +39,23 @@ def test_gaps_are_filled_without_sorting_all_rows_for_the_day_edges(spark):
     filled = fill_isolated_gaps(df, "t", ["site"], [["day"]], ["hour"])
     assert "SortAggregate" not in filled._jdf.queryExecution().executedPlan().toString()
     assert [r.t for r in filled.orderBy("day", "hour").collect()] == [None, 1.0, 2.0, 3.0]
+
+
+def test_rows_read_from_stored_files_are_not_shuffled_again(spark, scratch, monkeypatch):
+    df = spark.range(1000).select(F.lit("a").alias("dt"), (F.col("id") % 7).alias("day"), "id")
+    store.append_partitions(df, f"{scratch}/t", ["dt"], ["day", "id"])
+    hints = []
+    hint = type(df).hint
+    monkeypatch.setattr(type(df), "hint", lambda self, *a: hints.append(a) or hint(self, *a))
+    stored = spark.read.parquet(f"{scratch}/t")
+    store.append_partitions(stored, f"{scratch}/again", ["dt"], ["day", "id"], gathered=True)
+    again = spark.read.parquet(f"{scratch}/again")
+    assert not hints and again.count() == 1000
+
+
+def test_copies_are_compressed(spark):
+    df = spark.range(100_000).select("id", *[F.lit(1.5).alias(f"v{i}") for i in range(10)])
+    copy = store.stored_copy(df)
+    sizes = copy.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert copy.count() == 100_000 and copy.dtypes == df.dtypes
+    assert sum(r.file_size for r in sizes) < 100_000 * 11 * 8 / 5
