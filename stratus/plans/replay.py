@@ -112,7 +112,9 @@ def replay_report_after_each_delivery(spark: SparkSession, root: str) -> DataFra
     manifest, rows = deliveries(spark, root), observations(spark, root)
     steps = typed_delivery_steps(manifest).select("delivery_id", "dt", "step")
     spans = current_spans(manifest)
-    changed = rows.join(sized_lookup(site_states(spans, rows)), ["delivery_id", SITE])
+    # The states of many sites are too large to broadcast. Hashing them saves sorting all rows.
+    held = sized_lookup(site_states(spans, rows), otherwise="shuffle_hash")
+    changed = rows.join(held, ["delivery_id", SITE])
     core = cleanse_core(changed, ["dt", "state"], ["delivery_id", "line_no"], impute_country=False)
     # Site-days with the same mean and the same places are alike in every later state.
     place = F.struct("Region", "Country")
