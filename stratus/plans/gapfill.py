@@ -20,10 +20,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.operators import sized_lookup
+from stratus.operators import sized_lookup, spread_by
 from stratus.operators.means import usable
 from stratus.plans.cleansing import DATE, HOUR, SITE, TEMP, cleanse_core
-from stratus.session import checkpoint_root
+from stratus.sources.store import stored_copy
 from stratus.sources.tables import observations
 
 FEATURES = ["f_site_hour", "f_site_day", "f_prev", "f_next", "f_prev_dist", "f_next_dist", "f_hour"]
@@ -45,7 +45,7 @@ def gap_features(rows: DataFrame, value: str = READING, batch: str = "delivery_i
     own = F.col(value)
     present = F.when(own.isNotNull(), F.struct(own.alias("v"), F.col("__place").alias("at")))
     df = (
-        rows.withColumn("__place", F.row_number().over(onwards))
+        spread_by(rows, [batch, SITE, DATE]).withColumn("__place", F.row_number().over(onwards))
         .withColumn("__prev", F.last(present, ignorenulls=True).over(onwards.rowsBetween(*so_far)))
         .withColumn("__day", _mean_of_others(F.sum(own).over(day), F.count(own).over(day), own))
         .withColumn("__next", F.last(present, ignorenulls=True).over(backwards.rowsBetween(*so_far)))
@@ -83,12 +83,11 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
     ``model``. Without a single reading nothing can be filled and both are null."""
     core = cleanse_core(rows, ["delivery_id"], ["line_no"], keep_unfilled=READING, impute_country=False)
     core = core.select("delivery_id", "line_no", SITE, DATE, HOUR, TEMP, usable(READING).alias(READING))
-    checkpoint_root(rows.sparkSession)
-    core = core.checkpoint()  # read by the profile, the fit and the prediction
+    core = stored_copy(core)  # read by the profile, the fit and the prediction
     if core.where(F.col(READING).isNotNull()).isEmpty():
         scored = core.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        features = gap_features(core).checkpoint()
+        features = stored_copy(gap_features(core))
         scored = predict_readings(features, features)
     method = (
         F.when(F.col(READING).isNotNull(), "reading")
