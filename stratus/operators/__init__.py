@@ -12,7 +12,7 @@ from stratus.operators.lookup import (
 from stratus.operators.means import exact_mean, exact_sum, with_zero_filled_mean
 from stratus.operators.neighbours import fill_isolated_gaps, with_neighbours
 from stratus.operators.ranking import rows_at_extreme
-from stratus.operators.spreading import row_order, spread_by
+from stratus.operators.spreading import row_order, spread_by, tasks_for
 
 __all__ = [
     "DIMENSIONS",
@@ -29,6 +29,7 @@ __all__ = [
     "rows_at_extreme",
     "sized_lookup",
     "spread_by",
+    "tasks_for",
     "with_neighbours",
     "with_zero_filled_mean",
 ]

@@ -59,3 +59,24 @@ def test_copies_are_compressed(spark):
     sizes = copy.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
     assert copy.count() == 100_000 and copy.dtypes == df.dtypes
     assert sum(r.file_size for r in sizes) < 100_000 * 11 * 8 / 5
+
+
+def test_gaps_are_filled_in_the_tasks_that_hold_whole_days(spark):
+    # Site 3 has no reading at the ends of day 2, which come from the days beside it.
+    rows = [
+        (site, day, hour, None if (site, day) == (3, 2) and hour in (0, 5) else float(10 * day + hour))
+        for site in range(1, 9) for day in (1, 2, 3) for hour in range(6)
+    ]
+    df = spark.createDataFrame(rows, "site int, day int, hour int, t double")
+    filled = fill_isolated_gaps(df, "t", ["site"], [["day"]], ["hour"], gather_by=["day"])
+    assert filled.columns == df.columns and filled.count() == len(rows)
+    ends = filled.where("site = 3 and day = 2 and hour in (0, 5)").orderBy("hour").collect()
+    assert [r.t for r in ends] == [(15 + 21) / 2, (24 + 30) / 2]
+    tasks = filled.select("day", F.spark_partition_id()).distinct()
+    assert tasks.count() == 3
+
+
+def test_rows_are_not_joined_to_fill_gaps(spark):
+    df = spark.createDataFrame([(1, 1, 1, None)], "site int, day int, hour int, t double")
+    plan = fill_isolated_gaps(df, "t", ["site"], [["day"]], ["hour"])._jdf.queryExecution()
+    assert "Join" not in plan.optimizedPlan().toString()
