@@ -10,6 +10,7 @@ from stratus.functions import (
     hour_label,
     map_to_json,
     natural_key,
+    observation_date,
     strict_hour_label,
     strip_code_suffix,
     surrogate_key,
@@ -81,3 +82,12 @@ def test_batch_month_and_map_json(spark):
     assert df.select(batch_month("dt")).first()[0] == "2016-02"
     m = spark.sql("select map('09:00', 1.5D, '08:00', cast(null as double)) as m")
     assert m.select(map_to_json("m")).first()[0] == '{"08:00":null,"09:00":1.5}'
+
+
+def test_plain_dates_are_cast_and_others_parsed_as_before(spark):
+    texts = spark.createDataFrame([("2024-02-29T00:00:00",), ("1999-12-31",), (None,)], "d string")
+    found = [r[0] for r in texts.select(observation_date("d")).collect()]
+    assert [str(d) for d in found] == ["2024-02-29", "1999-12-31", "None"]
+    for bad in ("2023-02-29", "2024-2-1", "2024", "soon"):
+        with pytest.raises(Exception):
+            spark.createDataFrame([(bad,)], "d string").select(observation_date("d")).collect()
